@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.operators import cleaning, league_tables, match_stats, sequences
+from matchday.operators import cleaning, graph, league_tables, match_stats, ratings, sequences
 from matchday.sources import parquet_store
 from matchday.sources.tables import read_aliases, read_divisions, read_feed
 from matchday.storage import new_work_path
@@ -141,3 +141,18 @@ def standings_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def division_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Teams arriving in and leaving each division between consecutive seasons."""
     return sequences.division_moves(curated(spark, tables_dir), read_divisions(spark, tables_dir))
+
+
+def connected_team_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of teams linked by chains of matches, named by their smallest team."""
+    return graph.connected_groups(graph.team_edges(curated(spark, tables_dir)))
+
+
+def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elo rating of every team after replaying all curated matches in date order."""
+    return ratings.elo_ratings(curated(spark, tables_dir))
+
+
+def strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares strengths per division season explaining goal differences."""
+    return ratings.strength_ratings(curated(spark, tables_dir))
