@@ -116,9 +116,14 @@ def curate(feed: DataFrame, divisions: DataFrame, aliases: DataFrame) -> DataFra
     canonical teams are equal are dropped. Columns: Match_ID, Div, Season, match_date,
     HomeTeam, AwayTeam, FTHG, FTAG, FTR, loaded_at.
     """
-    latest = latest_versions(feed)
+    return curate_latest(latest_versions(feed), divisions, team_name_mapping(feed, aliases))
+
+
+def curate_latest(latest: DataFrame, divisions: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The curated table from already-selected latest deliveries (one per Match_ID) and
+    a raw-to-canonical team mapping."""
     valid = rule_reasons(latest, divisions).where(F.size("reasons") == 0)
-    named = apply_team_names(valid, team_name_mapping(feed, aliases))
+    named = apply_team_names(valid, mapping)
     return (
         named.where(F.col("HomeTeam") != F.col("AwayTeam"))
         .withColumn("match_date", dates.match_date("Date"))

@@ -42,7 +42,13 @@ def alias_keys(aliases: DataFrame) -> DataFrame:
 
 def team_name_mapping(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     """raw_name, team for every distinct non-null HomeTeam or AwayTeam value."""
-    occ = name_occurrences(feed)
+    return mapping_from_occurrences(name_occurrences(feed), aliases)
+
+
+def mapping_from_occurrences(occ: DataFrame, aliases: DataFrame) -> DataFrame:
+    """raw_name, team from occurrence counts (raw_name, occurrences); counts of several
+    loads may be passed as separate rows of the same raw_name."""
+    occ = occ.groupBy("raw_name").agg(F.sum("occurrences").alias("occurrences"))
     spelled = occ.withColumn("spelling", nfc_trim(F.col("raw_name"))).withColumn(
         "key", nfc_fold(F.col("spelling"))
     )
