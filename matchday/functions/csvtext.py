@@ -29,8 +29,13 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Drop quoting: a lone quote disappears, a doubled quote becomes one."""
-    return F.regexp_replace(field, '"("?)', "$1")
+    """Drop quoting. A field wrapped in quotes loses them and a doubled quote inside
+    becomes one (so ``""`` is an empty field); in any other field a doubled quote
+    becomes one and a lone quote disappears."""
+    wrapped = F.regexp_extract(field, r'^"(.*)"$', 1)
+    return F.when(field.rlike(r'^".*"$'), F.regexp_replace(wrapped, '""', '"')).otherwise(
+        F.regexp_replace(field, '"("?)', "$1")
+    )
 
 
 def fields(line: Column) -> Column:
