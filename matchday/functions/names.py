@@ -30,17 +30,19 @@ def nfc_fold_text(s: str) -> str:
     return unicodedata.normalize("NFC", s).casefold()
 
 
-def _nfc_trim_series(names: pd.Series) -> pd.Series:
-    return names.map(nfc_trim_text, na_action="ignore")
+def _spelling_key_frame(names: pd.Series) -> pd.DataFrame:
+    spelling = names.map(nfc_trim_text, na_action="ignore")
+    return pd.DataFrame({"spelling": spelling, "key": spelling.map(str.casefold, na_action="ignore")})
 
 
-def _nfc_fold_series(names: pd.Series) -> pd.Series:
-    return names.map(nfc_fold_text, na_action="ignore")
+def spelling_and_key(c: Column) -> Column:
+    """Struct of ``spelling`` (NFC, blanks and tabs trimmed) and ``key`` (that spelling
+    case-folded) in one Python pass."""
+    return F.pandas_udf(_spelling_key_frame, "spelling string, key string")(c)
 
 
-def nfc_trim(c: Column) -> Column:
-    """Column form of ``nfc_trim_text`` (null stays null)."""
-    return F.pandas_udf(_nfc_trim_series, "string")(c)
+def _nfc_fold_series(names: pd.Series) -> pd.Series:
+    return names.map(nfc_fold_text, na_action="ignore")
 
 
 def nfc_fold(c: Column) -> Column:

@@ -97,8 +97,14 @@ def rule_reasons(records: DataFrame, divisions: DataFrame) -> DataFrame:
         "season": season_bad,
         "team": blank("HomeTeam") | blank("AwayTeam"),
     }
-    codes = F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in RULES])
-    reasons = F.filter(codes, lambda x: x.isNotNull())
+    # Codes of the broken rules joined with commas (concat_ws skips the unbroken ones),
+    # then split back into a sorted array; all of it stays in generated code.
+    joined_codes = F.concat_ws(
+        ",", *[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in RULES]
+    )
+    reasons = F.when(joined_codes == "", F.array().cast("array<string>")).otherwise(
+        F.split(joined_codes, ",")
+    )
     return joined.withColumn("reasons", reasons).drop("_div", "_first", "_last", "_known")
 
 

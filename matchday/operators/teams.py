@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.functions.names import nfc_fold, nfc_trim
+from matchday.functions.names import nfc_fold, spelling_and_key
 from matchday.schema import require_columns
 
 
@@ -47,24 +47,26 @@ def team_name_mapping(feed: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def mapping_from_occurrences(occ: DataFrame, aliases: DataFrame) -> DataFrame:
     """raw_name, team from occurrence counts (raw_name, occurrences); counts of several
-    loads may be passed as separate rows of the same raw_name."""
+    loads may be passed as separate rows of the same raw_name.
+
+    After one shuffle by key, both the per-spelling totals and the choice of the most
+    frequent spelling are windows within that partitioning, so no further shuffle of
+    the name table is needed.
+    """
     occ = occ.groupBy("raw_name").agg(F.sum("occurrences").alias("occurrences"))
-    spelled = occ.withColumn("spelling", nfc_trim(F.col("raw_name"))).withColumn(
-        "key", nfc_fold(F.col("spelling"))
-    )
-    by_key = Window.partitionBy("key").orderBy(F.col("n").desc(), F.col("spelling").asc())
-    top = (
-        spelled.groupBy("key", "spelling")
-        .agg(F.sum("occurrences").alias("n"))
-        .withColumn("_r", F.row_number().over(by_key))
-        .where(F.col("_r") == 1)
-        .select("key", F.col("spelling").alias("top_spelling"))
+    keyed = occ.select(
+        "raw_name", "occurrences", spelling_and_key(F.col("raw_name")).alias("_s")
+    ).select("raw_name", "occurrences", "_s.spelling", "_s.key")
+    per_spelling = Window.partitionBy("key", "spelling")
+    ranked = Window.partitionBy("key").orderBy(F.col("_n").desc(), F.col("spelling").asc())
+    whole_key = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chosen = (
+        keyed.repartition("key")
+        .withColumn("_n", F.sum("occurrences").over(per_spelling))
+        .withColumn("top_spelling", F.first("spelling").over(whole_key))
     )
-    return (
-        spelled.select("raw_name", "key")
-        .join(alias_keys(aliases), "key", "left")
-        .join(top, "key", "left")
-        .select("raw_name", F.coalesce("alias_team", "top_spelling").alias("team"))
+    return chosen.join(alias_keys(aliases), "key", "left").select(
+        "raw_name", F.coalesce("alias_team", "top_spelling").alias("team")
     )
 
 
