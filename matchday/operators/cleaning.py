@@ -15,6 +15,7 @@ from matchday.functions import dates
 from matchday.functions.results import code_from_score, is_valid_code
 from matchday.operators.teams import apply_team_names, team_name_mapping
 from matchday.schema import CURATED_COLUMNS, FEED_COLUMNS, require_columns
+from matchday.storage import checkpoint_dir
 
 # Rule codes, in the order they are listed in reasons (alphabetical).
 RULES = ["conflict", "date", "div", "result", "same_team", "score", "season", "team"]
@@ -122,7 +123,11 @@ def curate(feed: DataFrame, divisions: DataFrame, aliases: DataFrame) -> DataFra
     canonical teams are equal are dropped. Columns: Match_ID, Div, Season, match_date,
     HomeTeam, AwayTeam, FTHG, FTAG, FTR, loaded_at.
     """
-    return curate_latest(latest_versions(feed), divisions, team_name_mapping(feed, aliases))
+    # The mapping is joined twice (host and visitor). Checkpointing it to the shared
+    # checkpoint folder computes it once; it holds one row per distinct spelling.
+    checkpoint_dir(feed.sparkSession)
+    mapping = team_name_mapping(feed, aliases).checkpoint()
+    return curate_latest(latest_versions(feed), divisions, mapping)
 
 
 def curate_latest(latest: DataFrame, divisions: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.league_tables import DRAW, LOSS, WIN, team_matches
+from matchday.storage import checkpoint_dir
 
 
 def team_form(curated: DataFrame, last: int = 5) -> DataFrame:
@@ -86,7 +87,10 @@ def division_moves(curated: DataFrame, divisions: DataFrame) -> DataFrame:
     in the other season (S-1 for arrivals, S for departures), the top tier first, then
     the smallest code; null if it played nowhere.
     """
-    present = team_matches(curated).select("Div", "Season", "Team").distinct()
+    # Team presence is read by six joins below; checkpointing it (one row per team and
+    # division season) computes the curated matches once.
+    checkpoint_dir(curated.sparkSession)
+    present = team_matches(curated).select("Div", "Season", "Team").distinct().checkpoint()
     div_seasons = present.select("Div", "Season").distinct()
     tiers = divisions.select("Div", "tier")
     best_div = (

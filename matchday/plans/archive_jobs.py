@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.sources import archive, parquet_store
@@ -19,10 +20,14 @@ def ingest_archive(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     by Season and rejected lines with their reason. Fails before writing when a header
     lacks a required column. Returns (matches path, quarantine path)."""
     archive.check_headers(lines)
-    bound = archive.bind_by_header(lines)
-    matches_path, quarantine_path = f"{out_dir}/matches", f"{out_dir}/quarantine"
-    parquet_store.write_partitioned(archive.valid_matches(bound), matches_path, ("Season",))
-    parquet_store.write_table(archive.quarantine(bound), quarantine_path)
+    # Both outputs come from the same parsed lines; keep them for the second write.
+    bound = archive.bind_by_header(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        matches_path, quarantine_path = f"{out_dir}/matches", f"{out_dir}/quarantine"
+        parquet_store.write_partitioned(archive.valid_matches(bound), matches_path, ("Season",))
+        parquet_store.write_table(archive.quarantine(bound), quarantine_path)
+    finally:
+        bound.unpersist()
     return matches_path, quarantine_path
 
 

@@ -235,7 +235,7 @@ class CuratedStore:
             .dropDuplicates(["part", "raw_name"])
             .select("raw_name", "occurrences")
         )
-        mapping = teams.mapping_from_occurrences(counts, aliases)
+        mapping = teams.mapping_from_occurrences(counts, aliases).checkpoint()
         return cleaning.curate_latest(snap, divisions, mapping)
 
 
