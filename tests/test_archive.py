@@ -119,9 +119,9 @@ def distinct_rows(spark, tables_dir):
     return [tuple(r) for r in lines.dropDuplicates(["file_name", "line_no"]).collect()], lines
 
 
-@pytest.fixture(scope="module")
-def landed(spark, data_root):
-    return distinct_rows(spark, f"{data_root}/sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def landed(spark, data_root, request):
+    return distinct_rows(spark, f"{data_root}/{request.param}")
 
 
 def test_scan_typed_matches_plain_python(landed):
