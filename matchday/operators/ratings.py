@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday.operators.graph import connected_groups, team_edges
+from matchday.storage import checkpoint_dir
 
 # Elo parameters: starting rating, update factor K and the logistic scale.
 ELO_START = 1500.0
@@ -73,12 +74,14 @@ def elo_ratings(curated: DataFrame, groups: DataFrame | None = None) -> DataFram
     order of match_date then Match_ID (all teams start at 1500, K = 20, no home bonus,
     one scale for every division). ``groups`` (team, group) may be passed when already
     computed."""
+    checkpoint_dir(curated.sparkSession)
+    # One compact row per match, kept in the checkpoint folder: both the team groups and
+    # the replay read it, so the curated matches are computed once.
+    compact = curated.select("Match_ID", "match_date", "HomeTeam", "AwayTeam", "FTR").checkpoint()
     if groups is None:
-        groups = connected_groups(team_edges(curated))
+        groups = connected_groups(team_edges(compact))
     group_of = groups.select(F.col("team").alias("HomeTeam"), F.col("group").alias("_group"))
-    matches = curated.select("Match_ID", "match_date", "HomeTeam", "AwayTeam", "FTR").join(
-        group_of, "HomeTeam"
-    )
+    matches = compact.join(group_of, "HomeTeam")
     ordered = matches.repartition("_group").sortWithinPartitions("match_date", "Match_ID")
     return ordered.select("HomeTeam", "AwayTeam", "FTR", "match_date").mapInPandas(
         _elo_partition, _ELO_OUT

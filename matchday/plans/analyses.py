@@ -30,7 +30,7 @@ def all_division_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     back."""
     path = new_work_path(spark, "all_division_standings")
     table = _standings(spark, tables_dir)
-    parquet_store.write_partitioned(table, path, ("Div", "Season"))
+    parquet_store.write_partitioned(table, path, ("Div", "Season"), spread="keys")
     return spark.read.parquet(path).select(*table.columns)
 
 

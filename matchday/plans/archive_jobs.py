@@ -24,7 +24,9 @@ def ingest_archive(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     bound = archive.bind_by_header(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         matches_path, quarantine_path = f"{out_dir}/matches", f"{out_dir}/quarantine"
-        parquet_store.write_partitioned(archive.valid_matches(bound), matches_path, ("Season",))
+        parquet_store.write_partitioned(
+            archive.valid_matches(bound), matches_path, ("Season",), spread="rebalance"
+        )
         parquet_store.write_table(archive.quarantine(bound), quarantine_path)
     finally:
         bound.unpersist()

@@ -20,16 +20,31 @@ def write_partitioned(
     path: str,
     partition_cols: Sequence[str] = ("Season",),
     replace: str = "all",
+    spread: str | None = None,
 ) -> None:
     """Write ``df`` as Parquet with one directory per partition value.
 
     ``replace="all"`` replaces everything under ``path``, including partitions not in
     ``df``; ``replace="partitions"`` replaces only the partitions ``df`` holds and leaves
     the others' files untouched.
+
+    ``spread`` chooses how rows reach the writers: ``"rebalance"`` lets adaptive
+    execution split large partition values over several tasks and merge small ones (for
+    row-per-match tables, where one season may be large); ``"keys"`` hashes the
+    partition values over ``spark.sql.shuffle.partitions`` tasks so many small
+    directories are written in parallel (for per-team tables, whose partitions are
+    small by construction); None keeps the current partitioning.
     """
     require_columns(df, partition_cols, "table to store")
     if replace not in ("all", "partitions"):
         raise ValueError("replace must be 'all' or 'partitions'")
+    if spread == "rebalance":
+        df = df.hint("rebalance", *partition_cols)
+    elif spread == "keys":
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        df = df.repartition(tasks, *partition_cols)
+    elif spread is not None:
+        raise ValueError("spread must be 'rebalance', 'keys' or None")
     mode = "dynamic" if replace == "partitions" else "static"
     (
         df.write.mode("overwrite")
