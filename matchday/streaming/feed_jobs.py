@@ -139,18 +139,24 @@ def latest_updates(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataF
 
 
 def weekly_matches(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
-    """Matches per division and match week (7-day windows on the parsed match date),
-    dropping records whose match date is older than the watermark allows."""
+    """Distinct matches and delivered records per division and match week (7-day
+    windows on the parsed match date), dropping records whose match date is older than
+    the watermark allows. A re-sent match counts once in ``matches``; the set of match
+    ids per week is the state, bounded by the matches one division plays in a week."""
     match_ts = F.to_timestamp(dates.match_date("Date"))
     return (
-        stream.select("Div", match_ts.alias("match_ts"))
+        stream.select("Div", "Match_ID", match_ts.alias("match_ts"))
         .where(F.col("match_ts").isNotNull())
         .withWatermark("match_ts", lateness)
         .groupBy("Div", F.window("match_ts", "7 days"))
-        .agg(F.count(F.lit(1)).alias("matches"))
+        .agg(
+            F.collect_set("Match_ID").alias("_ids"),
+            F.count(F.lit(1)).alias("records"),
+        )
         .select(
             "Div", F.col("window.start").alias("week_start"),
-            F.col("window.end").alias("week_end"), "matches",
+            F.col("window.end").alias("week_end"),
+            F.size("_ids").cast("bigint").alias("matches"), "records",
         )
     )
 

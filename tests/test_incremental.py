@@ -28,7 +28,7 @@ def _files(path):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_refresh_rewrites_only_touched_seasons(spark, medium, scratch):

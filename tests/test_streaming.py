@@ -16,7 +16,7 @@ from matchday.streaming import feed_jobs
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +74,33 @@ def test_live_standings_equal_batch_tables(spark, small, scratch, drops):
     curated = cleaning.curate(read_feed(spark, small), divisions, aliases)
     want = league_tables.points_standings(league_tables.division_standings(curated))
     assert _rows(spark.read.parquet(f"{scratch}/table")) == _rows(want)
+
+
+def test_weekly_counts_one_drop_equal_batch_windows(spark, small, scratch, drops):
+    landing = f"{scratch}/landing"
+    _land(drops, landing, 4)
+    stream = feed_jobs.feed_stream(spark, landing)
+    feed_jobs.run_updates(feed_jobs.weekly_matches(stream), f"{scratch}/weeks", f"{scratch}/c")
+    got = feed_jobs.latest_updates(spark, f"{scratch}/weeks", ["Div", "week_start"])
+    from matchday.functions import dates
+
+    feed = read_feed(spark, small).withColumn("ts", F.to_timestamp(dates.match_date("Date")))
+    want = (
+        feed.where(F.col("ts").isNotNull())
+        .groupBy("Div", F.window("ts", "7 days"))
+        .agg(F.count_distinct("Match_ID").alias("matches"), F.count(F.lit(1)).alias("records"))
+        .select("Div", F.col("window.start").alias("week_start"), F.col("window.end").alias("week_end"),
+                "matches", "records")
+    )
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_weekly_counts_drop_records_behind_the_watermark(spark, scratch, drops):
+    landing = f"{scratch}/landing"
+    for upto in (2, 4):
+        _land(drops, landing, upto)
+        stream = feed_jobs.feed_stream(spark, landing, max_files_per_trigger=1)
+        feed_jobs.run_updates(feed_jobs.weekly_matches(stream), f"{scratch}/weeks", f"{scratch}/c")
+    got = feed_jobs.latest_updates(spark, f"{scratch}/weeks", ["Div", "week_start"])
+    landed = spark.read.parquet(landing)
+    assert got.agg(F.sum("records")).collect()[0][0] < landed.where(F.col("Date").isNotNull()).count()
