@@ -8,7 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.operators import cleaning, graph, league_tables, match_stats, ratings, sequences
+from matchday.operators import (
+    cleaning,
+    graph,
+    league_tables,
+    match_stats,
+    models,
+    ratings,
+    sequences,
+)
 from matchday.sources import parquet_store
 from matchday.sources.tables import read_aliases, read_divisions, read_feed
 from matchday.storage import new_work_path
@@ -156,3 +164,28 @@ def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares strengths per division season explaining goal differences."""
     return ratings.strength_ratings(curated(spark, tables_dir))
+
+
+# Seasons from this one on are held out from model training and used for scoring.
+TEST_FROM_SEASON = 2020
+
+
+def goal_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poisson attack and defence rates per team with a home factor per division season."""
+    return models.goal_rates(curated(spark, tables_dir))
+
+
+def outcome_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home win / draw / away win classifier on pre-match Elo and form, trained on the
+    seasons before 2020 and scored on 2020 onwards: accuracy and log loss per split,
+    with the class-frequency forecast as a baseline."""
+    features = models.match_features(curated(spark, tables_dir))
+    _, predictions = models.outcome_classifier(features, TEST_FROM_SEASON)
+    return models.outcome_scores(predictions)
+
+
+def final_position_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final position forecast from each team's mid-season table, trained on the seasons
+    before 2020 and applied to every season."""
+    tables = models.midseason_tables(curated(spark, tables_dir))
+    return models.position_forecast(tables, TEST_FROM_SEASON)
