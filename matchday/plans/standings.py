@@ -39,6 +39,51 @@ def in_scope_matches(
     return prepare.filter_competition(flagged, division, first_season, last_season)
 
 
+def season_tables(
+    matches: DataFrame,
+    division: str = DIVISION,
+    first_season: int = FIRST_SEASON,
+    last_season: int = LAST_SEASON,
+    source: str = "result",
+    losses: str = totals.DEFEAT,
+    how: str = "inner",
+    scale: str = "percent",
+) -> DataFrame:
+    """Ranked season tables of one division, with the choices on which the two known
+    layouts differ:
+
+    * ``source``: outcomes from the result code (``"result"``) or from the score
+      (``"goals"``);
+    * ``losses``: a loss is the opponent's win (``"defeat"``, with games-played columns
+      and totals that stay null when a venue is missing) or any match not won
+      (``"non_win"``, no games-played columns, missing venues read as 0 and games =
+      wins + losses + ties);
+    * ``how``: keep only teams seen at both venues (``"inner"``) or every team
+      (``"full"``, a null team keeping one row per venue);
+    * ``scale``: win percentage 0-100 and rates rounded to 2 places (``"percent"``) or
+      unrounded fractions, 0 without games (``"fraction"``).
+    """
+    if source == "result":
+        flagged = prepare.flags_from_result(prepare.prepare_matches_undated(matches))
+    elif source == "goals":
+        flagged = prepare.flags_from_goals(prepare.prepare_matches(matches))
+    else:
+        raise ValueError(f"source must be 'result' or 'goals', not {source!r}")
+    kept = prepare.filter_competition(flagged, division, first_season, last_season)
+    venue = totals.season_venue_totals(kept, losses=losses, how=how)
+    if losses == totals.DEFEAT:
+        summed, columns = totals.season_totals(venue), STANDINGS_COLUMNS
+    else:
+        summed, columns = totals.season_totals_null_safe(venue), NON_WIN_COLUMNS
+    if scale == "percent":
+        rated = totals.season_rates_percent(summed)
+    elif scale == "fraction":
+        rated = totals.season_rates_fraction(summed)
+    else:
+        raise ValueError(f"scale must be 'percent' or 'fraction', not {scale!r}")
+    return ranking.rank_teams(rated).select(*columns)
+
+
 def standings_table(
     matches: DataFrame,
     division: str = DIVISION,
@@ -50,10 +95,7 @@ def standings_table(
     Every kept row counts, repeats included, and names match exactly. A team needs at
     least one home and one away match in the season to get a row.
     """
-    kept = in_scope_matches(matches, division, first_season, last_season)
-    venue = totals.season_venue_totals(kept, losses=totals.DEFEAT, how="inner")
-    rated = totals.season_rates_percent(totals.season_totals(venue))
-    return ranking.rank_teams(rated).select(*STANDINGS_COLUMNS)
+    return season_tables(matches, division, first_season, last_season)
 
 
 def standings_table_composed(
@@ -84,12 +126,10 @@ def standings_table_non_win(
     one venue are kept with null columns for the other, and a null team keeps one row
     per venue. Rates are unrounded fractions, 0.0 without games.
     """
-    prepared = prepare.prepare_matches(matches)
-    flagged = prepare.flags_from_goals(prepared)
-    kept = prepare.filter_competition(flagged, division, first_season, last_season)
-    venue = totals.season_venue_totals(kept, losses=totals.NON_WIN, how="full")
-    rated = totals.season_rates_fraction(totals.season_totals_null_safe(venue))
-    return ranking.rank_teams(rated).select(*NON_WIN_COLUMNS)
+    return season_tables(
+        matches, division, first_season, last_season,
+        source="goals", losses=totals.NON_WIN, how="full", scale="fraction",
+    )
 
 
 def store_standings(standings: DataFrame, out_dir: str) -> tuple[str, str]:
