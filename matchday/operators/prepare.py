@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.results import flags_from_code, flags_from_score
-from matchday.schema import (
-    FLAG_COLUMNS,
-    PREPARED_MATCH_COLUMNS,
-    RAW_MATCH_COLUMNS,
-    RENAMES,
-    require_columns,
-)
+from matchday.schema import FLAG_COLUMNS, RAW_MATCH_COLUMNS, RENAMES, require_columns
 
 
 def prepare_matches(df: DataFrame) -> DataFrame:
