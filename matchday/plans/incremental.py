@@ -155,22 +155,32 @@ def standings_run_with_restart(spark: SparkSession, tables_dir: str) -> DataFram
 # ---- curated match store ---------------------------------------------------------
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(conf).exists(hpath))
+
+
 class CuratedStore:
-    """The latest delivery of every match, stored by version, plus the name counts the
-    canonical team names are derived from.
-
-    Layout below ``root``: ``latest/v=<n>`` holds the latest-delivery snapshot of
-    version ``n``; ``names/v=<n>`` holds the raw-name occurrence counts of the loads
-    merged in version ``n``, per load (a day or a micro-batch; a load counted again in
-    a later version has the same counts, so readers keep one copy per load);
-    ``_applied/v=<n>`` marks version ``n`` as committed and
-    records the last load day it covers. A version is read only once its marker exists,
-    so a run that stops while writing leaves the last committed version in place, and
-    the next run writes the same version number again from the same base.
-
-    Merging keeps, per Match_ID, the delivery with the largest loaded_at (invalid ones
-    included, so a newer invalid delivery keeps removing the match): re-applying a load
-    changes nothing and loads merge in any grouping.
+    """The latest delivery of every match plus the name counts the canonical team names
+    are derived from, kept current by merging loads.
+
+    The live table ``latest`` is partitioned by block of Match_ID (``Match_ID div
+    block_size``). A merge rewrites only the blocks its rows touch: those blocks are
+    read (a semi join on the partition column prunes the rest), merged with the new rows
+    and staged as a complete table under ``staging/v=<n>``; the staged blocks then
+    replace the live ones with a dynamic partition overwrite, and ``_applied/v=<n>``
+    records the commit with the last load day it covers. Name counts go to
+    ``names/v=<n>`` and count only once their version is committed.
+
+    A run that stops before the staged table is complete leaves the live table as it
+    was. A run that stops while replacing blocks is finished by the next merge, which
+    first re-applies any complete staged version that has no commit record. Merging
+    keeps, per Match_ID, the delivery with the largest loaded_at (invalid ones included,
+    so a newer invalid delivery keeps removing the match): re-applying a load changes
+    nothing and loads merge in any grouping.
     """
 
     _MARK = T.StructType([
@@ -178,9 +188,14 @@ class CuratedStore:
         T.StructField("through", T.DateType()),
     ])
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, block_size: int = 100_000):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.block_size = block_size
+
+    @property
+    def live_path(self) -> str:
+        return f"{self.root}/latest"
 
     def last_commit(self) -> tuple[int | None, dt.date | None]:
         """(version, last load day covered) of the newest committed version."""
@@ -190,24 +205,39 @@ class CuratedStore:
         row = marks.agg(F.max("version").alias("v"), F.max("through").alias("t")).collect()[0]
         return row.v, row.t
 
+    def _live(self) -> DataFrame | None:
+        live = _read_or_none(self.spark, self.live_path)
+        return None if live is None else live.select(*FEED_COLUMNS, "block")
+
     def snapshot(self) -> DataFrame | None:
-        version, _ = self.last_commit()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/latest/v={version}").select(*FEED_COLUMNS)
+        """The committed latest delivery of every match (14 feed columns)."""
+        live = self._live()
+        return None if live is None else live.select(*FEED_COLUMNS)
+
+    def _commit(self, version: int) -> None:
+        """Replace the live blocks with a complete staged version and record it."""
+        staged = self.spark.read.parquet(f"{self.root}/staging/v={version}")
+        parquet_store.write_partitioned(staged, self.live_path, ("block",), replace="partitions")
+        pending = self.spark.read.schema(self._MARK).parquet(f"{self.root}/pending/v={version}")
+        pending.write.mode("overwrite").parquet(f"{self.root}/_applied/v={version}")
+
+    def recover(self) -> None:
+        """Finish a merge that stopped after staging its blocks."""
+        last, _ = self.last_commit()
+        version = 0 if last is None else last + 1
+        if _exists(self.spark, f"{self.root}/staging/v={version}/_SUCCESS"):
+            self._commit(version)
 
-    def merge(self, rows: DataFrame, name_part: F.Column, through: dt.date | None = None) -> int:
+    def merge(self, rows: DataFrame, name_part: F.Column, through: dt.date | None = None,
+              commit: bool = True) -> int:
         """Merge feed ``rows`` (14 columns) as a new version; ``name_part`` labels the
-        load each row's name counts belong to (whole loads only). Returns the version."""
+        load each row's name counts belong to (whole loads only). ``commit=False`` stops
+        after staging, as an interrupted run would. Returns the version."""
+        self.recover()
         last, last_through = self.last_commit()
         version = 0 if last is None else last + 1
-        base = self.snapshot()
-        merged = rows.select(*FEED_COLUMNS)
-        if base is not None:
-            merged = base.unionByName(merged)
-        cleaning.latest_versions(merged).write.mode("overwrite").parquet(
-            f"{self.root}/latest/v={version}"
-        )
+        block = F.floor(F.col("Match_ID") / F.lit(self.block_size))
+        new_rows = rows.select(*FEED_COLUMNS).withColumn("block", block)
         counts = (
             rows.select(
                 name_part.alias("part"),
@@ -219,8 +249,20 @@ class CuratedStore:
         )
         counts.write.mode("overwrite").parquet(f"{self.root}/names/v={version}")
         covered = max([d for d in (through, last_through) if d is not None], default=None)
-        mark = self.spark.createDataFrame([(version, covered)], self._MARK)
-        mark.write.mode("overwrite").parquet(f"{self.root}/_applied/v={version}")
+        self.spark.createDataFrame([(version, covered)], self._MARK).write.mode(
+            "overwrite"
+        ).parquet(f"{self.root}/pending/v={version}")
+        live = self._live()
+        merged = new_rows
+        if live is not None:
+            touched = new_rows.select("block").distinct()
+            merged = live.join(touched, "block", "left_semi").select(*FEED_COLUMNS, "block")
+            merged = merged.unionByName(new_rows)
+        cleaning.latest_versions(merged).write.mode("overwrite").parquet(
+            f"{self.root}/staging/v={version}"
+        )
+        if commit:
+            self._commit(version)
         return version
 
     def curated(self, divisions: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -256,10 +298,10 @@ def apply_daily_loads(
     return store.merge(rows, F.date_format(day, "'d'yyyyMMdd"), through)
 
 
-def upsert_curated_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Maintain a curated store from the feed, one merge per calendar year of loads,
-    re-applying one already merged year to show it changes nothing; returns the stored
-    curated table."""
+def upsert_curated_matches(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Maintain a curated store from the feed in ``runs`` merges of consecutive whole
+    days of loads, then re-apply the first run's days to show that changes nothing;
+    returns the stored curated table."""
     feed = read_feed(spark, tables_dir)
     store = CuratedStore(spark, new_work_path(spark, "curated_store"))
     bounds = feed.agg(
@@ -267,8 +309,9 @@ def upsert_curated_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).collect()[0]
     if bounds.lo is None:
         raise ValueError("the feed is empty")
-    for year in range(bounds.lo.year, bounds.hi.year + 1):
-        apply_daily_loads(store, feed, min(dt.date(year, 12, 31), bounds.hi))
-        if year == bounds.lo.year + 1:
-            apply_daily_loads(store, feed, dt.date(year - 1, 12, 31), since=bounds.lo)
+    span = (bounds.hi - bounds.lo).days
+    cuts = [bounds.lo + dt.timedelta(days=span * k // runs) for k in range(1, runs)] + [bounds.hi]
+    for through in cuts:
+        apply_daily_loads(store, feed, through)
+    apply_daily_loads(store, feed, cuts[0], since=bounds.lo)
     return store.curated(read_divisions(spark, tables_dir), read_aliases(spark, tables_dir))

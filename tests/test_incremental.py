@@ -101,3 +101,18 @@ def test_newer_invalid_delivery_removes_match(spark, small, scratch):
     assert store.curated(divisions, aliases).count() == 0
     inc.apply_daily_loads(store, feed, dt.date(2020, 1, 1), since=dt.date(2020, 1, 1))
     assert store.curated(divisions, aliases).count() == 0
+
+
+def test_store_recovers_a_merge_stopped_after_staging(spark, small, scratch):
+    feed = read_feed(spark, small)
+    divisions, aliases = read_divisions(spark, small), read_aliases(spark, small)
+    days = sorted(r.d for r in feed.select(F.to_date("loaded_at").alias("d")).distinct().collect())
+    store = inc.CuratedStore(spark, scratch, block_size=50)
+    inc.apply_daily_loads(store, feed, days[len(days) // 3])
+    day = F.to_date("loaded_at")
+    middle = feed.where((day > F.lit(days[len(days) // 3])) & (day <= F.lit(days[2 * len(days) // 3])))
+    store.merge(middle, F.date_format(day, "'d'yyyyMMdd"), days[2 * len(days) // 3], commit=False)
+    assert store.last_commit()[1] == days[len(days) // 3]
+    restarted = inc.CuratedStore(spark, scratch, block_size=50)
+    inc.apply_daily_loads(restarted, feed, days[-1])
+    assert _rows(restarted.curated(divisions, aliases)) == _rows(cleaning.curate(feed, divisions, aliases))
