@@ -28,12 +28,19 @@ def dedupe_rows(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates()
 
 
-def record_versions(feed: DataFrame) -> DataFrame:
-    """One row per delivered record (Match_ID, loaded_at). Copies share that key and are
-    identical, so any copy stands for the record; the de-duplication runs map-side
-    before the shuffle."""
+def record_versions(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per delivered record (Match_ID, loaded_at) with ``columns`` (default all).
+
+    Rows sharing Match_ID and loaded_at are copies of one record, so removing repeated
+    rows of the projection leaves one row per record. That is a plain distinct: a hash
+    aggregation on the row itself, combined map-side before the shuffle, with no
+    per-column aggregate to carry.
+    """
     require_columns(feed, ["Match_ID", "loaded_at"], "match feed")
-    return feed.dropDuplicates(["Match_ID", "loaded_at"])
+    if columns is not None:
+        keep = ["Match_ID", "loaded_at"] + [c for c in columns if c not in ("Match_ID", "loaded_at")]
+        feed = feed.select(*keep)
+    return feed.distinct()
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
@@ -72,7 +79,18 @@ def rule_reasons(records: DataFrame, divisions: DataFrame) -> DataFrame:
         F.lit(True).alias("_known"),
     )
     joined = records.join(divs, records["Div"] == divs["_div"], "left")
-    known = F.coalesce(F.col("_known"), F.lit(False))
+    # Shared parts of the checks are computed once as columns, so each appears once in
+    # the generated code instead of once per rule that uses it.
+    parts = joined.withColumns({
+        "_is_known": F.coalesce(F.col("_known"), F.lit(False)),
+        "_score_bad": F.coalesce(
+            F.col("FTHG").isNull() | F.col("FTAG").isNull() | (F.col("FTHG") < 0) | (F.col("FTAG") < 0),
+            F.lit(True),
+        ),
+        "_result_ok": is_valid_code("FTR"),
+        "_date_ok": dates.match_date("Date").isNotNull(),
+    })
+    known, score_bad, result_ok = F.col("_is_known"), F.col("_score_bad"), F.col("_result_ok")
     season = F.col("Season")
     season_bad = season.isNull() | (
         known & ((season < F.col("_first")) | (F.col("_last").isNotNull() & (season > F.col("_last"))))
@@ -83,35 +101,35 @@ def rule_reasons(records: DataFrame, divisions: DataFrame) -> DataFrame:
 
     trim_blanks = r"^[ \t]+|[ \t]+$"
     same = F.regexp_replace("HomeTeam", trim_blanks, "") == F.regexp_replace("AwayTeam", trim_blanks, "")
-    score_bad = (
-        F.col("FTHG").isNull() | F.col("FTAG").isNull() | (F.col("FTHG") < 0) | (F.col("FTAG") < 0)
-    )
-    result_ok = is_valid_code("FTR")
     conflict = result_ok & ~score_bad & (F.col("FTR") != code_from_score("FTHG", "FTAG"))
     checks = {
         "conflict": conflict,
-        "date": dates.match_date("Date").isNull(),
+        "date": ~F.col("_date_ok"),
         "div": ~known,
         "result": ~result_ok,
-        "same_team": F.coalesce(same, F.lit(False)),
+        "same_team": same,
         "score": score_bad,
         "season": season_bad,
         "team": blank("HomeTeam") | blank("AwayTeam"),
     }
     # Codes of the broken rules joined with commas (concat_ws skips the unbroken ones),
-    # then split back into a sorted array; all of it stays in generated code.
-    joined_codes = F.concat_ws(
+    # then split back into an array in rule order; all of it stays in generated code.
+    codes = parts.withColumn("_codes", F.concat_ws(
         ",", *[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in RULES]
+    ))
+    reasons = F.when(F.col("_codes") == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.col("_codes"), ",")
     )
-    reasons = F.when(joined_codes == "", F.array().cast("array<string>")).otherwise(
-        F.split(joined_codes, ",")
+    return codes.withColumn("reasons", reasons).drop(
+        "_div", "_first", "_last", "_known", "_is_known", "_score_bad", "_result_ok",
+        "_date_ok", "_codes",
     )
-    return joined.withColumn("reasons", reasons).drop("_div", "_first", "_last", "_known")
 
 
 def validate_records(feed: DataFrame, divisions: DataFrame) -> DataFrame:
     """Match_ID, loaded_at, reasons for every distinct delivered record breaking a rule."""
-    checked = rule_reasons(record_versions(feed), divisions)
+    needed = ["Div", "Season", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR"]
+    checked = rule_reasons(record_versions(feed, needed), divisions)
     return checked.where(F.size("reasons") > 0).select("Match_ID", "loaded_at", "reasons")
 
 
