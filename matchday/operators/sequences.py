@@ -14,16 +14,49 @@ def team_form(curated: DataFrame, last: int = 5) -> DataFrame:
     matches, oldest first, and how many matches it played before. A team's matches run
     across divisions in order of match date then Match_ID.
 
-    The window frame is bounded, so each row looks at ``last`` neighbours however long
-    the team's history; Spark spills a large team partition to disk.
+    The work is partitioned by (team, calendar year of the match), not by team alone, so
+    a club with a very long history is spread over many tasks. Each year block carries in
+    what it needs from the blocks before it through a small per-block table: the number
+    of earlier matches and the results of the last ``last`` of them.
     """
-    rows = team_matches(curated)
-    order = Window.partitionBy("Team").orderBy("match_date", "Match_ID")
-    before = order.rowsBetween(-last, -1)
-    return rows.select(
-        "Match_ID", "side", F.col("Team").alias("team"),
-        F.array_join(F.collect_list("result").over(before), "").alias("form"),
-        (F.row_number().over(order) - 1).cast("bigint").alias("matches_before"),
+    # The team rows feed both the per-match windows and the per-block carry table;
+    # checkpointing them computes the curated matches once.
+    checkpoint_dir(curated.sparkSession)
+    rows = team_matches(curated).select(
+        "Match_ID", "side", "Team", "match_date", "result",
+        F.year("match_date").alias("_blk"),
+    ).checkpoint()
+    block = ["Team", "_blk"]
+    in_block = Window.partitionBy(*block).orderBy("match_date", "Match_ID")
+    ranked = rows.select(
+        "*",
+        F.row_number().over(in_block).alias("_pos"),
+        F.count(F.lit(1)).over(Window.partitionBy(*block)).alias("_n"),
+        F.array_join(F.collect_list("result").over(in_block.rowsBetween(-last, -1)), "").alias("_inside"),
+    )
+    # The last results of each block (at most ``last`` rows per block reach the collect).
+    tails = (
+        ranked.where(F.col("_pos") > F.col("_n") - last)
+        .groupBy(*block)
+        .agg(
+            F.max("_n").alias("_n"),
+            F.array_join(
+                F.transform(F.sort_array(F.collect_list(F.struct("_pos", "result"))), lambda x: x["result"]),
+                "",
+            ).alias("_tail"),
+        )
+    )
+    earlier = Window.partitionBy("Team").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select(
+        *block,
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.array_join(F.collect_list("_tail").over(earlier), "").alias("_carried"),
+    )
+    joined = ranked.join(carry, block)
+    form = F.expr(f"right(concat(_carried, _inside), {last})")
+    return joined.select(
+        "Match_ID", "side", F.col("Team").alias("team"), form.alias("form"),
+        (F.col("_before") + F.col("_pos") - 1).cast("bigint").alias("matches_before"),
     )
 
 
