@@ -77,3 +77,15 @@ def test_clean_league_properties(spark, n_teams, seed):
     assert table.where(F.col("Win") + F.col("Loss") + F.col("Tie") != F.col("TotalGames")).count() == 0
     shuffled = st.standings_table(df.repartition(7, "HomeTeam"))
     assert sorted(table.collect()) == sorted(shuffled.collect())
+
+
+def test_top_rows_are_limited_before_the_shuffle(spark, small):
+    from matchday.operators import cleaning, match_stats
+    from matchday.sources.tables import read_feed
+
+    feed = read_feed(spark, small)
+    for df in (cleaning.latest_versions(feed),
+               match_stats.biggest_wins(feed.withColumn("match_date", F.to_date("Date")), 10)):
+        plan = _plan(df)
+        below_shuffle = plan.split("Exchange hashpartitioning")[1]
+        assert "WindowGroupLimit" in below_shuffle
