@@ -176,3 +176,12 @@ def test_profiles(spark):
     assert prof["FTAG"]["count"] == 2 and prof["FTAG"]["stddev"] == pytest.approx(2.1213203435596424)
     dist = {r.FinalResult: r["count"] for r in quality.result_distribution(df).collect()}
     assert dist == {"A": 1, None: 2, "": 1}
+
+
+def test_single_scan_equals_composed_on_dirty_rows(spark, data_root):
+    from matchday.sources.tables import read_matches
+
+    matches = read_matches(spark, f"{data_root}/odd")
+    a = st.standings_table(matches)
+    b = st.standings_table_composed(matches)
+    assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)
