@@ -39,7 +39,8 @@ def all_division_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_path(spark, "all_division_standings")
     table = _standings(spark, tables_dir)
     parquet_store.write_partitioned(table, path, ("Div", "Season"), spread="keys")
-    return spark.read.parquet(path).select(*table.columns)
+    # The schema fixes the partition columns' types (Div stays a string whatever its values).
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def division_champions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def csv_ingest_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the archive and return the stored typed match table."""
     lines = read_archive_lines(spark, tables_dir)
     matches_path, _ = ingest_archive(lines, new_work_path(spark, "csv_ingest"))
-    return spark.read.parquet(matches_path).select(
+    schema = archive.valid_matches(archive.bind_by_header(lines)).schema
+    return spark.read.schema(schema).parquet(matches_path).select(
         "Match_ID", "Div", "Season", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR",
         "file_name", "line_no",
     )

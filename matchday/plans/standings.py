@@ -11,7 +11,6 @@ over a folder of landed tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchday.operators import prepare, ranking, totals
 from matchday.schema import NON_WIN_COLUMNS, STANDINGS_COLUMNS
@@ -143,7 +142,7 @@ def store_standings(standings: DataFrame, out_dir: str) -> tuple[str, str]:
     champions_path = f"{out_dir}/champions"
     spark = standings.sparkSession
     parquet_store.write_partitioned(standings, standings_path, ("Season",))
-    stored = spark.read.parquet(standings_path).select(*standings.columns)
+    stored = spark.read.schema(standings.schema).parquet(standings_path).select(*standings.columns)
     parquet_store.write_table(ranking.champions(stored), champions_path)
     return standings_path, champions_path
 
@@ -169,9 +168,7 @@ def league_standings_non_win(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = standings_table_non_win(matches)
     out = new_work_path(spark, "league_standings_non_win")
     standings_path, _ = store_standings(table, out)
-    return spark.read.parquet(standings_path).select(
-        F.col("Season").cast("int").alias("Season"), *NON_WIN_COLUMNS[1:]
-    )
+    return spark.read.schema(table.schema).parquet(standings_path).select(*NON_WIN_COLUMNS)
 
 
 def season_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
