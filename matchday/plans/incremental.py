@@ -221,20 +221,25 @@ class CuratedStore:
         pending = self.spark.read.schema(self._MARK).parquet(f"{self.root}/pending/v={version}")
         pending.write.mode("overwrite").parquet(f"{self.root}/_applied/v={version}")
 
-    def recover(self) -> None:
-        """Finish a merge that stopped after staging its blocks."""
-        last, _ = self.last_commit()
+    def _finish_staged(self, last: int | None) -> bool:
         version = 0 if last is None else last + 1
         if _exists(self.spark, f"{self.root}/staging/v={version}/_SUCCESS"):
             self._commit(version)
+            return True
+        return False
+
+    def recover(self) -> None:
+        """Finish a merge that stopped after staging its blocks."""
+        self._finish_staged(self.last_commit()[0])
 
     def merge(self, rows: DataFrame, name_part: F.Column, through: dt.date | None = None,
               commit: bool = True) -> int:
         """Merge feed ``rows`` (14 columns) as a new version; ``name_part`` labels the
         load each row's name counts belong to (whole loads only). ``commit=False`` stops
         after staging, as an interrupted run would. Returns the version."""
-        self.recover()
         last, last_through = self.last_commit()
+        if self._finish_staged(last):
+            last, last_through = self.last_commit()
         version = 0 if last is None else last + 1
         block = F.floor(F.col("Match_ID") / F.lit(self.block_size))
         new_rows = rows.select(*FEED_COLUMNS).withColumn("block", block)
