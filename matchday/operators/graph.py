@@ -28,7 +28,7 @@ def team_edges(curated: DataFrame) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """team, group (smallest team name reachable), group_size for every team in
     ``edges`` (columns a, b)."""
     spark = edges.sparkSession
@@ -38,7 +38,8 @@ def connected_groups(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).select(
         F.col("a").alias("team"), "label"
     ).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         # Smallest label among each team's neighbours ...
         offered = (
             both.join(labels.select(F.col("team").alias("b"), F.col("label").alias("nl")), "b")
@@ -57,11 +58,7 @@ def connected_groups(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             .select("team", "old", F.least("label", F.coalesce("_hl", "label")).alias("label"))
             .checkpoint()
         )
-        changed = updated.where(F.col("label") < F.col("old")).limit(1).count()
+        changed = updated.where(F.col("label") < F.col("old")).limit(1).count() > 0
         labels = updated.select("team", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"team groups did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("team", F.col("label").alias("group"), "group_size")
