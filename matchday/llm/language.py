@@ -31,6 +31,8 @@ TRAINING_DOCUMENTS = 150
 TRAINING_WORDS = 5000
 #: A text with more bits for each letter than this is in none of the languages.
 MOST_BITS = 12.0
+#: Shorter texts count as this long, since a few letters prove nothing.
+LEAST_LETTERS = 20
 REMEMBERED = 300_000
 LONGEST_REMEMBERED = 40
 
@@ -112,7 +114,7 @@ class Parser:
         order = sorted(range(len(bits)), key=lambda i: (bits[i], self.names[i]))
         lead = 1 - bits[order[0]] / bits[order[1]] if len(order) > 1 else 1.0
         letters = sum(len(word) * n for word, n in words.items())
-        return self.names[order[0]], lead, bits[order[0]] / letters
+        return self.names[order[0]], lead, bits[order[0]] / max(letters, LEAST_LETTERS)
 
 
 @lru_cache(maxsize=1)

@@ -39,7 +39,7 @@ def test_held_out_documents_are_told_apart(spark, medium):
 
 def test_odd_rows(spark):
     rows = [(1, "the home side won", "en", 1), (2, "die mannschaft gewann", "de", 1), (3, None, "de", 1), (4, "12 !?", None, 1),
-            (5, "THE SIDE", None, 1), (6, "qqqq zzzz", "en", 0)]
+            (5, "THE SIDE", None, 1), (6, "qqqq zzzz " * 9, "en", 0)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
     model = language.learn_languages(frame.where("score = 1"))
     assert {r.doc_id: r.lang_pred for r in language.predict_languages(frame, model).collect() if r.doc_id < 6} == {
