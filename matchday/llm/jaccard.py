@@ -239,7 +239,11 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     keys = key_rows(documents, length, percent)
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
     shared = stored(shared.where("b < last").select("key", "b"), "shared")
-    candidates = keys.join(shared, "key").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+    found = keys.join(shared, "key").where("doc_id > b").groupBy("doc_id").agg(F.sort_array(F.collect_set("b")).alias("b"))
+    # A document links to the smallest of its partners and so do the others, which many
+    # documents have in common: about one link a document is left.
+    ends = F.explode(F.concat(F.array("doc_id"), F.expr("slice(b, 2, size(b))")))
+    candidates = found.select(ends.alias("a"), F.col("b")[0].alias("b")).distinct()
     firsts = classes.select(F.col("first").alias("a"), "n_shingles")
     clusters = connected_groups(stored(candidates.join(firsts, "a", "left_semi"), "candidates"))
     members = clusters.select(F.col("team").alias("a"), F.col("group").alias("cluster")).join(firsts, "a")
