@@ -7,9 +7,10 @@ cost one row a word. Instead:
 1. Anchors are shorter runs of words, hashed only where their position modulo the period is
    in a difference cover. Any two equal windows, wherever they start, then share an anchor
    at the same distance from their starts.
-2. Only around anchors that occur twice are full windows hashed, and the smallest doc_id of
-   each is found.
-3. Every document is cut by the windows for which a smaller doc_id is known.
+2. Only around anchors that two different texts share are full windows hashed, and the
+   smallest doc_id of each is found.
+3. Every document is cut by the windows for which a smaller doc_id is known. One whose whole
+   text an earlier document has needs no windows: all its words go, if they fill one.
 
 All steps aggregate before the shuffle or join on a key whose rows Spark can split, so one
 passage may occur in any share of the documents. A null text has no words. Repeated rows of
@@ -33,10 +34,12 @@ from matchday.storage import new_work_path
 PERIOD = 31
 #: Every distance modulo the period is the difference of two of these.
 COVER = [0, 1, 3, 8, 12, 18]
+EVERYWHERE = -1
 
 
 def anchor_rows(documents: DataFrame, length: int) -> DataFrame:
-    """doc_id, position of the first word, and hash of every anchor."""
+    """doc_id, copy (a hash of the whole text), position of the first word, and hash of every
+    anchor."""
     short = length - PERIOD + 1
     covered = np.isin(np.arange(PERIOD), COVER)
 
@@ -50,12 +53,13 @@ def anchor_rows(documents: DataFrame, length: int) -> DataFrame:
                 left = np.repeat(sizes, sizes) - place
                 # Documents that are too short for a window need no anchors.
                 at = np.flatnonzero(covered[place % PERIOD] & (left >= short) & (np.repeat(sizes, sizes) >= length))
-                ids = np.repeat(part["doc_id"].to_numpy(), sizes)[at]
+                own = (np.repeat(part[c].to_numpy(), sizes)[at] for c in ("doc_id", "copy"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(place[at].astype(np.int32)), pa.array(hashes[at].view(np.int64))],
-                    ["doc_id", "place", "anchor"])
+                    [*map(pa.array, own), pa.array(place[at].astype(np.int32)), pa.array(hashes[at].view(np.int64))],
+                    ["doc_id", "copy", "place", "anchor"])
 
-    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, place int, anchor long")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("copy"))
+    return texts.mapInArrow(rows, "doc_id long, copy long, place int, anchor long")
 
 
 def window_rows(marked: DataFrame, length: int) -> DataFrame:
@@ -82,7 +86,8 @@ def window_rows(marked: DataFrame, length: int) -> DataFrame:
 
 
 def cut_rows(marked: DataFrame, length: int, with_text: bool) -> DataFrame:
-    """Each document without the words of the windows that start at ``places``."""
+    """Each document without the words of the windows that start at ``places``; the place
+    ``EVERYWHERE`` stands for all windows."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +95,9 @@ def cut_rows(marked: DataFrame, length: int, with_text: bool) -> DataFrame:
             for doc_id, text, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "places"))):
                 words = (text or "").encode().split()
                 kept = words
-                if places:
+                if places and EVERYWHERE in places:
+                    kept = words if len(words) < length else []
+                elif places:
                     cover = np.zeros(len(words) + 1, np.int64)
                     np.add.at(cover, places, 1)
                     np.add.at(cover, np.add(places, length), -1)
@@ -118,16 +125,23 @@ def without_repeated_passages(documents: DataFrame, length: int = 50, with_text:
     documents = documents.select(F.col("doc_id").cast("long"), "text")
 
     anchors = anchor_rows(documents, length)
-    repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = anchors.groupBy("anchor").agg(F.min("copy").alias("one"), F.max("copy").alias("other"))
     # Spread anew, so that the join exchanges both sides and can split a hot anchor.
-    repeated = spread(repeated.where("first < last").select("anchor"))
-    marks = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    repeated = spread(repeated.where("one < other").select("anchor"))
+    marks = anchors.select("doc_id", "place", "anchor").join(repeated, "anchor")
+    marks = marks.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     marks.write.parquet(f"{home}/marks")
 
     windows = window_rows(documents.join(spark.read.parquet(f"{home}/marks"), "doc_id"), length)
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     first = spread(first.where("first < last").select("window", "first"))
-    starts = windows.join(first, "window").where("doc_id > first")
+    starts = windows.join(first, "window").where("doc_id > first").select("doc_id", "place")
+
+    texts = documents.where("text is not null").select("doc_id", F.md5(F.col("text").cast("binary")).alias("same"))
+    eldest = texts.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    eldest = spread(eldest.where("first < last").select("same", "first"))
+    copies = texts.join(eldest, "same").where("doc_id > first")
+    starts = starts.unionByName(copies.select("doc_id", F.lit(EVERYWHERE).alias("place")))
     starts = starts.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     return cut_rows(documents.join(starts, "doc_id", "left"), length, with_text)
 
