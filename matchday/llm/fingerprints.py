@@ -24,7 +24,7 @@ from matchday.sources.tables import read_table
 
 #: Terms in more than the first and fewer than the second share of documents are kept.
 BAND = (0.001, 0.05)
-LEXICON_BITS = 20
+LEXICON_BITS = 19
 LEVELS = [4, 6, 8, 10, 12]
 SUBSETS = 16
 #: A level counts if this many subsets have a term in either text.
@@ -55,12 +55,16 @@ def lexicon(documents: DataFrame) -> Column:
     return F.split(F.lit(told), ",").cast("array<bigint>")
 
 
-def fingerprint(terms: Column, bitmap: Column) -> Column:
-    """One hash for each subset of the lexicon, 0 where the text has no term of it."""
+def with_fingerprint(rows: DataFrame, text: str, name: str, bitmap: Column) -> DataFrame:
+    """The rows with one hash for each subset of the lexicon, 0 where the text has no term of
+    it. Each step is a column of its own, so that Spark plans and computes it once."""
     word = lambda t: F.shiftright(t.bitwiseAND(F.lit(2**LEXICON_BITS - 1)), 6).cast("int") + 1
-    inside = F.filter(terms, lambda t: F.getbit(F.element_at(bitmap, word(t)), t.bitwiseAND(F.lit(63)).cast("int")) == 1)
-    chosen = F.when(F.size(inside) > 0, inside).otherwise(terms)
-    return F.concat(*(subset_hashes(chosen, level) for level in LEVELS))
+    known = lambda t: F.getbit(F.element_at(bitmap, word(t)), t.bitwiseAND(F.lit(63)).cast("int")) == 1
+    rows = rows.withColumn("_terms", term_hashes(F.col(text)))
+    rows = rows.withColumn("_inside", F.filter("_terms", known))
+    rows = rows.withColumn("_chosen", F.when(F.size("_inside") > 0, F.col("_inside")).otherwise(F.col("_terms")))
+    rows = rows.withColumn(name, F.concat(*(subset_hashes(F.col("_chosen"), level) for level in LEVELS)))
+    return rows.drop("_terms", "_inside", "_chosen")
 
 
 def subset_hashes(terms: Column, level: int) -> Column:
@@ -139,11 +143,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     to that of the next document."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     bitmap = lexicon(documents)
-    own = documents.withColumn("print", fingerprint(term_hashes(F.col("text")), bitmap))
-    found = with_next(own, "doc_id", ["text", "print"])
-    found = found.withColumn("edited", edited(F.col("text"), F.col("next_text")))
-    found = found.withColumn("edited_terms", term_hashes(F.col("edited")))
-    found = found.withColumn("edited_print", fingerprint(F.col("edited_terms"), bitmap))
+    found = with_next(with_fingerprint(documents, "text", "print", bitmap), "doc_id", ["text", "print"])
+    found = found.withColumn("edited", edited(F.col("text"), F.col("next_text"))).drop("next_text")
+    found = with_fingerprint(found, "edited", "edited_print", bitmap)
     return found.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),

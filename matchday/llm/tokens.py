@@ -15,13 +15,19 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
 BATCH_CHARACTERS = 2_000_000
+LINES = 2000
 
 #: White space as Unicode has it; Python's own class has four control characters more.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: For vocabularies whose tokens hold white space: one blank goes with the word after it.
-WITH_SPACE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: For vocabularies whose tokens hold white space: one blank goes with the word after it. A
+#: full stop or comma after a word of plain letters begins a new piece, so that the word is
+#: the same piece as elsewhere.
+WITH_SPACE = re.compile(
+    rf" ?[{LETTER}]+(?=[{SPACE}.,]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
+)
 #: For vocabularies that drop white space: any cut at a blank or line break will do.
 WITHOUT_SPACE = re.compile(r"[ \n\t\r]+")
 
@@ -57,8 +63,7 @@ class PieceTokenizer:
 
     def _ids(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         new = list(set().union(*texts) - self.known.keys())
-        ids = (np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        found = dict(zip(new, ids))
+        found = dict(self._look_up(new))
         room = REMEMBERED - len(self.known)
         if len(new) <= room:
             self.known.update(found)
@@ -68,6 +73,24 @@ class PieceTokenizer:
         for text in texts:
             yield np.frombuffer(b"".join(map(found.__getitem__, text)), "<u4")
 
+    def _look_up(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of new pieces. Where a line break is a token of its own, many words are encoded
+        as lines of one text, which is faster than one by one."""
+        single = pieces
+        if self.keeps_space:
+            single = [x for x in pieces if x.isspace()]
+            words = [x for x in pieces if not x.isspace()]
+            (line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+            for at in range(0, len(words), LINES):
+                lines = words[at : at + LINES]
+                ids = np.array(self.tokenizer.encode("\n".join([*lines, ""]), add_special_tokens=False).ids, "<u4")
+                data, start = ids.tobytes(), 0
+                for word, end in zip(lines, np.flatnonzero(ids == line_break).tolist(), strict=True):
+                    yield word, data[4 * start : 4 * end]
+                    start = end + 1
+        for piece, x in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            yield piece, np.array(x.ids, "<u4").tobytes()
+
 
 @lru_cache(maxsize=2)
 def piece_tokenizer(path: str, keeps_space: bool) -> PieceTokenizer:
