@@ -25,7 +25,7 @@ from matchday.sources.tables import read_table
 #: Terms in more than the first and fewer than the second share of documents are kept.
 BAND = (0.001, 0.05)
 LEXICON_BITS = 19
-LEVELS = [4, 6, 8, 10, 12]
+LEVELS = [5, 7, 9, 11]
 SUBSETS = 16
 #: A level counts if this many subsets have a term in either text.
 LEAST_SUBSETS = 8
