@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 
-# A comma followed by an even number of quote characters up to the end of the line is
-# outside any quoted field.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field with the comma before it, read from left to right: an unclosed quote takes the
+# rest of the line and leaves the fields before it as they are.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def clean_line(line: Column | str) -> Column:
     """Remove one trailing carriage return and a leading byte-order mark."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, "\r$", ""), "^" + BOM, "")
+    return F.regexp_replace(F.regexp_replace(c, r"\r\z", ""), "^" + BOM, "")
 
 
 def split_fields(line: Column) -> Column:
     """Array of the raw fields of a cleaned line, quotes still in place."""
-    return F.split(line, _SPLIT_OUTSIDE_QUOTES, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

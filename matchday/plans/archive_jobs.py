@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.sources import archive, parquet_store
+from matchday.operators.prepare import prepare_matches
+from matchday.sources import archive, csv_files, parquet_store
 from matchday.sources.tables import read_archive_lines
 from matchday.storage import new_work_path
 
@@ -57,3 +58,13 @@ def csv_file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive files that are line-for-line copies of a file with a smaller name."""
     return archive.duplicate_files(read_archive_lines(spark, tables_dir))
+
+
+def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive read as CSV with column types inferred from the text of each layout."""
+    return csv_files.read_lines_inferred(read_archive_lines(spark, tables_dir))
+
+
+def load_and_prepare_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inferred archive rows, renamed and cut to the nine match columns."""
+    return prepare_matches(csv_scan_inferred(spark, tables_dir))

@@ -55,11 +55,6 @@ def checked_result_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.checked_flags(_prepared(spark, tables_dir))
 
 
-def checked_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Same job as ``checked_result_flags``."""
-    return checked_result_flags(spark, tables_dir)
-
-
 def match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: rows loaded and rows in the D1 2000-2015 scope."""
     return quality.match_counts(read_feed(spark, tables_dir), DIVISION, FIRST_SEASON, LAST_SEASON)

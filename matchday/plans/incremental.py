@@ -30,7 +30,10 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         df = reader.parquet(path)
         df.schema  # resolves the files now so a missing folder is reported here
         return df
-    except AnalysisException:
+    except AnalysisException as e:
+        # Any other fault must stop the job, or it would take a table for empty.
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

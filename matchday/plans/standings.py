@@ -276,18 +276,3 @@ def season_rates_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated season totals with TeamPosition (the season tables before storing)."""
     return ranking.rank_teams(season_rates_percent(spark, tables_dir))
-
-
-def parquet_write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the D1 tables by season and return what was written, read back."""
-    return league_standings(spark, tables_dir)
-
-
-def parquet_write_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the champions table and return it read back."""
-    return season_champions(spark, tables_dir)
-
-
-def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read stored season tables with partition discovery (Season from directory names)."""
-    return standings_readback(spark, tables_dir)

@@ -6,7 +6,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchday.functions import csvtext
 from matchday.sources import csv_files
 
 HEADER = "Match_ID,Div,Season,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR"
@@ -51,3 +53,25 @@ def test_inferred_types_and_prepare(spark, scratch):
     assert prepared.columns == ["Match_ID", "Div", "Season", "Date", "HomeTeam", "AwayTeam",
                                 "HomeTeamGoals", "AwayTeamGoals", "FinalResult"]
     assert prepared.count() == 2
+
+
+def test_each_layout_is_read_by_its_own_header(spark):
+    lines = [("a", HEADER), ("a", "1,D1,2010,2010-08-15,Bayern,Dortmund,2,1,H\r"), ("b", MOVED),
+             ("b", "E0,2010-08-16,Leeds,Hull,1,3,H,2,2010"), ("c", HEADER), ("c", "3,D1,2010,2010-08-17,Ulm,Fürth,0,0,D")]
+    frame = spark.createDataFrame([(f, i, x) for i, (f, x) in enumerate(lines, 1)], "file_name string, line_no int, line string")
+    first = {"b": 2, "c": 4}
+    frame = frame.selectExpr("file_name", f"line_no - case file_name when 'b' then {first['b']} when 'c' then {first['c']} else 0 end line_no", "line")
+    df = csv_files.read_lines_inferred(frame)
+    types = dict(df.dtypes)
+    assert types["Match_ID"] == types["FTHG"] == types["FTAG"] == "int" and types["Date"] == "date"
+    assert {(r.Match_ID, r.Div, r.HomeTeam, r.FTHG, r.FTAG, r.FTR) for r in df.collect()} == {
+        (1, "D1", "Bayern", 2, 1, "H"), (2, "E0", "Leeds", 3, 1, "H"), (3, "D1", "Ulm", 0, 0, "D")}
+    assert csv_files.read_lines_inferred(frame.where("1 = 0")).count() == 0
+
+
+def test_unclosed_quotes_and_carriage_returns(spark):
+    line = 'a,"b,c",,d "e,f\r\r'
+    frame = spark.createDataFrame([(line,)], "line string")
+    found = frame.select(csvtext.split_fields(csvtext.clean_line("line"))).first()[0]
+    assert found == ["a", '"b,c"', "", 'd "e,f\r']
+    assert spark.createDataFrame([("",)], "line string").select(csvtext.fields(F.col("line"))).first()[0] == [""]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchday.operators import cleaning, league_tables
+from matchday.plans import stream_jobs
 from matchday.schema import FEED_COLUMNS
 from matchday.sources.tables import read_aliases, read_divisions, read_feed, table_path
 from matchday.streaming import feed_jobs
@@ -104,3 +105,16 @@ def test_weekly_counts_drop_records_behind_the_watermark(spark, scratch, drops):
     got = feed_jobs.latest_updates(spark, f"{scratch}/weeks", ["Div", "week_start"])
     landed = spark.read.parquet(landing)
     assert got.agg(F.sum("records")).collect()[0][0] < landed.where(F.col("Date").isNotNull()).count()
+
+
+def test_jobs_read_a_table_of_many_files(spark, small, scratch):
+    """The registered jobs give the rows of the batch form, also if the table is a folder."""
+    for name in ("divisions", "team_aliases"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    feed = spark.read.parquet(f"{small}/match_results.parquet")
+    feed.repartition(4).write.parquet(f"{scratch}/match_results.parquet")
+    expected = feed.dropDuplicates(["Match_ID", "loaded_at"]).count()
+    for folder in (small, scratch):
+        assert stream_jobs.streaming_dedupe(spark, folder).count() == expected
+    one, many = (stream_jobs.streaming_standings(spark, folder) for folder in (small, scratch))
+    assert one.exceptAll(many).count() == many.exceptAll(one).count() == 0 < one.count()
