@@ -13,8 +13,8 @@ similar pair agrees on a whole segment, and looks for documents that agree on on
    deleted. The rare set that even these cannot cover also gives its first H + 1 shingles
    in hash order, of which a similar pair shares one.
 4. Sets that share a key are candidates. Each links to the smallest doc_id of the key, so a
-   key of n documents costs n links, not n * n. Linked sets form clusters, and every similar
-   pair lies inside one.
+   key of n documents costs n links, not n * n. Linked sets of a band form clusters, and every
+   similar pair lies inside one.
 5. Each cluster is cut into blocks of bounded size. Every pair of blocks is compared exactly
    in its own task, which returns only the links that a spanning forest needs.
 
@@ -92,15 +92,16 @@ def band_of(size: int) -> int:
     return band
 
 
-def keys_of(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """All keys under which a set is indexed."""
-    size, found = len(shingles), []
+def keys_of(shingles: np.ndarray, percent: int) -> dict[int, np.ndarray]:
+    """All keys under which a set is indexed, by band."""
+    size, by_band = len(shingles), {}
     for band in range(band_of(size), -1, -1):
         low, high, segments, spare = band_plan(band, percent)
         if size * percent > high * 100:
             break  # no partner is as small as this
         if low > high:
             continue  # no whole number lies in this band
+        found = []
         salt = np.uint64(band + 1)
         # Sums of two halves stay exact in floating point and need no sorting.
         spread = mix(shingles + salt)
@@ -121,7 +122,8 @@ def keys_of(shingles: np.ndarray, percent: int) -> np.ndarray:
                              + sums[1][at] - low_half[left].astype(np.uint64)))
         if empty >= spare + 2:
             found.append(mix(shingles[: segments - spare] ^ (salt << np.uint64(40))))
-    return np.unique(np.concatenate(found))
+        by_band[band] = np.unique(np.concatenate(found))
+    return by_band
 
 
 def set_rows(documents: DataFrame, length: int) -> DataFrame:
@@ -142,17 +144,21 @@ def set_rows(documents: DataFrame, length: int) -> DataFrame:
 
 
 def key_rows(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """doc_id and key, for every key of every document."""
+    """doc_id, band and key, for every key of every document."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                keys = [keys_of(s, percent) if len(s) else s for s in shingle_sets(part["text"], length)]
-                ids = np.repeat(part["doc_id"].to_numpy(), [len(k) for k in keys])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(np.concatenate(keys).astype(np.int64))], ["doc_id", "key"])
+                found = [(doc_id, band, keys) for doc_id, s in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"], length))
+                         if len(s) for band, keys in keys_of(s, percent).items()]
+                if found:
+                    ids, bands, keys = zip(*found)
+                    sizes = [len(k) for k in keys]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(np.array(ids, np.int64), sizes)), pa.array(np.repeat(np.array(bands, np.int32), sizes)),
+                         pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "band", "key"])
 
-    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, key long")
+    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, band int, key long")
 
 
 def links_between(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -239,15 +245,18 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     keys = key_rows(documents, length, percent)
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
     shared = stored(shared.where("b < last").select("key", "b"), "shared")
-    found = keys.join(shared, "key").where("doc_id > b").groupBy("doc_id").agg(F.sort_array(F.collect_set("b")).alias("b"))
+    found = keys.join(shared, "key").where("doc_id > b").groupBy("doc_id", "band").agg(F.sort_array(F.collect_set("b")).alias("b"))
     # A document links to the smallest of its partners and so do the others, which many
     # documents have in common: about one link a document is left.
     ends = F.explode(F.concat(F.array("doc_id"), F.expr("slice(b, 2, size(b))")))
-    candidates = found.select(ends.alias("a"), F.col("b")[0].alias("b")).distinct()
-    firsts = classes.select(F.col("first").alias("a"), "n_shingles")
-    clusters = connected_groups(stored(candidates.join(firsts, "a", "left_semi"), "candidates"))
-    members = clusters.select(F.col("team").alias("a"), F.col("group").alias("cluster")).join(firsts, "a")
-    members = stored(members.withColumnRenamed("a", "doc_id"), "members")
+    candidates = found.select("band", ends.alias("doc_id"), F.col("b")[0].alias("b")).distinct()
+    firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles")
+    # Clusters form within a band, so that chance links do not chain documents of all sizes.
+    within = lambda c: F.struct("band", F.col(c).alias("doc_id"))
+    candidates = candidates.join(firsts, "doc_id", "left_semi").select(within("doc_id").alias("a"), within("b").alias("b"))
+    clusters = connected_groups(stored(candidates, "candidates"))
+    members = clusters.select(F.col("team.doc_id"), F.col("group").alias("cluster")).join(firsts, "doc_id")
+    members = stored(members, "members")
     blocks = members.groupBy("cluster").agg(
         F.greatest(
             F.ceil(F.count("*") / F.lit(BLOCK_DOCUMENTS)), F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))

@@ -67,7 +67,8 @@ def test_similar_sets_always_share_a_key(percent):
         y = np.unique(np.concatenate([pick.permutation(x)[gone:], pick.integers(0, 2**63, added).astype(np.uint64)]))
         same = len(np.intersect1d(x, y))
         if len(y) and 100 * same >= percent * (len(x) + len(y) - same):
-            assert len(np.intersect1d(jaccard.keys_of(x, percent), jaccard.keys_of(y, percent)))
+            keys, others = jaccard.keys_of(x, percent), jaccard.keys_of(y, percent)
+            assert any(len(np.intersect1d(keys[band], others[band])) for band in keys.keys() & others.keys())
 
 
 def test_empty_table(spark):
