@@ -42,7 +42,7 @@ from matchday.storage import new_work_path
 
 BAND = 1.25
 BLOCK_SHINGLES = 400_000
-BLOCK_DOCUMENTS = 128
+BLOCK_DOCUMENTS = 512
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
