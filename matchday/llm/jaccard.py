@@ -126,39 +126,29 @@ def keys_of(shingles: np.ndarray, percent: int) -> dict[int, np.ndarray]:
     return by_band
 
 
-def set_rows(documents: DataFrame, length: int) -> DataFrame:
-    """doc_id, n_shingles and a 128-bit hash of the set (set_a, set_b)."""
+def set_rows(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles, a 128-bit hash of the set (set_a, set_b) and all its keys with
+    their bands, from one pass over the texts."""
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<struct<band: int, key: long>>"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [(len(s), int(np.bitwise_xor.reduce(mix(s))) if len(s) else 0, int(s.sum()) if len(s) else 0)
-                         for s in shingle_sets(part["text"], length)]
-                count, a, b = (np.array(x, np.uint64).astype(np.int64) for x in zip(*found))
+                totals, ends, bands, keys = [], [0], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+                for s in shingle_sets(part["text"], length):
+                    totals.append((len(s), int(np.bitwise_xor.reduce(mix(s))), int(s.sum())) if len(s) else (0, 0, 0))
+                    by_band = keys_of(s, percent) if len(s) else {}
+                    bands += [np.full(len(own), band, np.int32) for band, own in by_band.items()]
+                    keys += by_band.values()
+                    ends.append(ends[-1] + sum(map(len, by_band.values())))
+                count, a, b = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in zip(*totals))
+                flat = pa.StructArray.from_arrays(
+                    [pa.array(np.concatenate(bands)), pa.array(np.concatenate(keys).view(np.int64))], ["band", "key"])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(count), pa.array(a), pa.array(b)],
-                    ["doc_id", "n_shingles", "set_a", "set_b"])
+                    [part["doc_id"], count, a, b, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, set_a long, set_b long")
-
-
-def key_rows(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """doc_id, band and key, for every key of every document."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = [(doc_id, band, keys) for doc_id, s in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"], length))
-                         if len(s) for band, keys in keys_of(s, percent).items()]
-                if found:
-                    ids, bands, keys = zip(*found)
-                    sizes = [len(k) for k in keys]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(np.array(ids, np.int64), sizes)), pa.array(np.repeat(np.array(bands, np.int32), sizes)),
-                         pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "band", "key"])
-
-    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, band int, key long")
+    return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
 def links_between(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -238,11 +228,12 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
 
     # Tables of one row per key are written before they are joined: Spark can then split a
     # hot key of the other side, or broadcast the table if its size on disk is small.
-    sets = stored(set_rows(documents, length), "sets")
+    sets = stored(set_rows(documents, length, percent), "sets")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = stored(sets.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first")), "classes")
+    firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles")
 
-    keys = key_rows(documents, length, percent)
+    keys = sets.join(firsts, "doc_id", "left_semi").select("doc_id", F.inline("keys"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
     shared = stored(shared.where("b < last").select("key", "b"), "shared")
     found = keys.join(shared, "key").where("doc_id > b").groupBy("doc_id", "band").agg(F.sort_array(F.collect_set("b")).alias("b"))
@@ -250,10 +241,9 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     # documents have in common: about one link a document is left.
     ends = F.explode(F.concat(F.array("doc_id"), F.expr("slice(b, 2, size(b))")))
     candidates = found.select("band", ends.alias("doc_id"), F.col("b")[0].alias("b")).distinct()
-    firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles")
     # Clusters form within a band, so that chance links do not chain documents of all sizes.
     within = lambda c: F.struct("band", F.col(c).alias("doc_id"))
-    candidates = candidates.join(firsts, "doc_id", "left_semi").select(within("doc_id").alias("a"), within("b").alias("b"))
+    candidates = candidates.select(within("doc_id").alias("a"), within("b").alias("b"))
     clusters = connected_groups(stored(candidates, "candidates"))
     members = clusters.select(F.col("team.doc_id"), F.col("group").alias("cluster")).join(firsts, "doc_id")
     members = stored(members, "members")
