@@ -21,6 +21,7 @@ from matchday.storage import checkpoint_dir
 RULES = ["conflict", "date", "div", "result", "same_team", "score", "season", "team"]
 
 BLANK = r"^[ \t]*$"
+OUTER_BLANKS = r"^[ \t]+|[ \t]+$"
 
 
 def dedupe_rows(feed: DataFrame) -> DataFrame:
@@ -49,8 +50,17 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     Planned as a top-1-per-key window; Spark inserts a partial group limit before the
     shuffle, so a match delivered many times ships one row per map partition.
     """
+    return _one_version(feed, F.col("loaded_at").desc())
+
+
+def first_versions(feed: DataFrame) -> DataFrame:
+    """The first delivery (smallest loaded_at) of every Match_ID, all columns unchanged."""
+    return _one_version(feed, F.col("loaded_at").asc())
+
+
+def _one_version(feed: DataFrame, order: Column) -> DataFrame:
     require_columns(feed, ["Match_ID", "loaded_at"], "match feed")
-    w = Window.partitionBy("Match_ID").orderBy(F.col("loaded_at").desc())
+    w = Window.partitionBy("Match_ID").orderBy(order)
     return (
         feed.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
@@ -99,8 +109,7 @@ def rule_reasons(records: DataFrame, divisions: DataFrame) -> DataFrame:
     def blank(c: str) -> Column:
         return F.col(c).isNull() | F.col(c).rlike(BLANK)
 
-    trim_blanks = r"^[ \t]+|[ \t]+$"
-    same = F.regexp_replace("HomeTeam", trim_blanks, "") == F.regexp_replace("AwayTeam", trim_blanks, "")
+    same = F.regexp_replace("HomeTeam", OUTER_BLANKS, "") == F.regexp_replace("AwayTeam", OUTER_BLANKS, "")
     conflict = result_ok & ~score_bad & (F.col("FTR") != code_from_score("FTHG", "FTAG"))
     checks = {
         "conflict": conflict,
@@ -152,14 +161,46 @@ def curate_latest(latest: DataFrame, divisions: DataFrame, mapping: DataFrame) -
     """The curated table from already-selected latest deliveries (one per Match_ID) and
     a raw-to-canonical team mapping."""
     valid = rule_reasons(latest, divisions).where(F.size("reasons") == 0)
+    return curated_form(valid, mapping)
+
+
+def curated_form(valid: DataFrame, mapping: DataFrame, *more: str) -> DataFrame:
+    """Valid records with canonical teams and parsed dates, without those whose two teams
+    are the same club; ``more`` names columns to keep beside the curated ones."""
     named = apply_team_names(valid, mapping)
     return (
         named.where(F.col("HomeTeam") != F.col("AwayTeam"))
         .withColumn("match_date", dates.match_date("Date"))
-        .select(*CURATED_COLUMNS)
+        .select(*CURATED_COLUMNS, *more)
     )
 
 
+def repair_records(latest: DataFrame, divisions: DataFrame) -> DataFrame:
+    """The records that break a rule, repaired where the right value is certain, with the
+    ``reasons`` that remain and the sorted names of the repaired columns (``repairs``).
+
+    Div and FTR lose outer blanks and become upper case. A missing or impossible Season
+    becomes the one that contains the match date. A missing FTR follows from a valid score.
+    A code that contradicts the score is left alone, since either may be wrong.
+    """
+    repaired = ["Div", "FTR", "Season"]
+    rejected = rule_reasons(latest, divisions).where(F.size("reasons") > 0).drop("reasons")
+    rows = rejected.withColumns({f"_old_{c}": F.col(c) for c in repaired}).withColumns(
+        {c: F.upper(F.regexp_replace(c, OUTER_BLANKS, "")) for c in ("Div", "FTR")})
+    # The seasons of a division are known only once its code is repaired.
+    rows = rule_reasons(rows, divisions)
+    season = dates.season_of(dates.match_date("Date")).cast("int")
+    wrong_season, wrong_score = (F.array_contains("reasons", r) for r in ("season", "score"))
+    no_code = F.coalesce(F.col("FTR"), F.lit("")) == ""
+    rows = rows.withColumns({
+        "Season": F.when(wrong_season, F.coalesce(season, "Season")).otherwise(F.col("Season")),
+        "FTR": F.when(no_code & ~wrong_score, code_from_score("FTHG", "FTAG")).otherwise(F.col("FTR")),
+    }).drop("reasons")
+    names = [F.when(~F.col(c).eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in repaired]
+    rows = rows.withColumn("repairs", F.array_compact(F.array(*names))).drop(*(f"_old_{c}" for c in repaired))
+    return rule_reasons(rows, divisions)
+
+
 def match_id_conflicts(feed: DataFrame) -> DataFrame:
     """Matches delivered with more than one distinct (FTHG, FTAG, FTR), nulls equal: the
     number of versions and the first and last delivered values."""

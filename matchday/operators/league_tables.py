@@ -84,6 +84,21 @@ def points_standings(standings: DataFrame) -> DataFrame:
     )
 
 
+def restated_rows(first: DataFrame, latest: DataFrame) -> DataFrame:
+    """The teams whose position, win percentage or goal difference differs between two
+    versions of the season tables; a team that one version lacks has nulls there."""
+    keys = ["Div", "Season", "Team"]
+    measures = {"position": "TeamPosition", "win_percentage": "WinPercentage", "goal_difference": "GoalDifferentials"}
+
+    def version(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*keys, *(F.col(c).alias(f"{name}_{m}") for m, c in measures.items()))
+
+    both = version(first, "first").join(version(latest, "latest"), keys, "full")
+    same = [F.col(f"first_{m}").eqNullSafe(F.col(f"latest_{m}")) for m in measures]
+    return both.where(~(same[0] & same[1] & same[2])).select(
+        *keys, *(f"{name}_{m}" for m in measures for name in ("first", "latest")))
+
+
 def division_champions(standings: DataFrame) -> DataFrame:
     """Position-1 row of every (Div, Season)."""
     return standings.where(F.col("TeamPosition") == 1).select(

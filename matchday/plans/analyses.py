@@ -16,6 +16,7 @@ from matchday.operators import (
     models,
     ratings,
     sequences,
+    teams,
 )
 from matchday.sources import parquet_store
 from matchday.sources.tables import read_aliases, read_divisions, read_feed
@@ -43,6 +44,19 @@ def all_division_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
+def restated_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams whose season record or position was changed by corrected deliveries."""
+    feed, divisions = read_feed(spark, tables_dir), read_divisions(spark, tables_dir)
+    path = new_work_path(spark, "restated_standings") + "/teams"
+    parquet_store.write_table(teams.team_name_mapping(feed, read_aliases(spark, tables_dir)), path)
+    mapping = spark.read.parquet(path)
+    first, latest = (
+        league_tables.division_standings(cleaning.curate_latest(versions, divisions, mapping))
+        for versions in (cleaning.first_versions(feed), cleaning.latest_versions(feed))
+    )
+    return league_tables.restated_rows(first, latest)
+
+
 def division_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The champion of every division and season."""
     return league_tables.division_champions(_standings(spark, tables_dir))

@@ -117,6 +117,22 @@ def curated_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repaired_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected matches whose fault could be repaired safely, in the form of the curated
+    ones; those that still fail are written to a quarantine table."""
+    feed = read_feed(spark, tables_dir)
+    home = new_work_path(spark, "repaired_matches")
+    records = cleaning.repair_records(cleaning.latest_versions(feed), read_divisions(spark, tables_dir))
+    # Written once: the few rejected records feed both the quarantine and the result.
+    parquet_store.write_table(records, f"{home}/rejected")
+    records = spark.read.parquet(f"{home}/rejected")
+    parquet_store.write_table(records.where(F.size("reasons") > 0), f"{home}/quarantine")
+    mapping = teams.team_name_mapping(feed, read_aliases(spark, tables_dir))
+    parquet_store.write_table(mapping, f"{home}/teams")
+    return cleaning.curated_form(
+        records.where(F.size("reasons") == 0), spark.read.parquet(f"{home}/teams"), "repairs")
+
+
 def match_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches re-sent with a different score or result, first and last versions."""
     return cleaning.match_id_conflicts(read_feed(spark, tables_dir))

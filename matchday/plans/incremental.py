@@ -123,6 +123,12 @@ def run_standings(
     todo = [s for s in range(first_season, last_season + 1) if s not in done]
     step = seasons_per_job or max(len(todo), 1)
     standings_path = f"{out_dir}/standings"
+    if len(todo) > step:
+        # One pass over the input; each job then reads only the files of its own seasons.
+        by_season = new_work_path(spark, "season_rows")
+        in_scope = matches.where((F.col("Div") == division) & F.col("Season").isin(todo))
+        parquet_store.write_partitioned(in_scope, by_season, ("Season",), spread="rebalance")
+        matches = spark.read.schema(matches.schema).parquet(by_season).select(*matches.columns)
     jobs = 0
     for i in range(0, len(todo), step):
         if max_jobs is not None and jobs >= max_jobs:

@@ -143,10 +143,11 @@ def missing_header_columns(lines: DataFrame) -> DataFrame:
 
 def check_headers(lines: DataFrame) -> None:
     """Raise ValueError when any file's header lacks a required column (one small job)."""
-    bad = missing_header_columns(lines).limit(5).collect()
-    if bad:
-        detail = "; ".join(f"{r.file_name}: {', '.join(r.missing)}" for r in bad)
-        raise ValueError(f"archive file header(s) lack required columns: {detail}")
+    bad = missing_header_columns(lines)
+    shown = bad.limit(5).collect()
+    if shown:
+        detail = "; ".join(f"{r.file_name}: {', '.join(r.missing)}" for r in shown)
+        raise ValueError(f"{bad.count()} archive file header(s) lack required columns, for example {detail}")
 
 
 def valid_matches(bound: DataFrame) -> DataFrame:
