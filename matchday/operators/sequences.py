@@ -63,31 +63,47 @@ def team_form(curated: DataFrame, last: int = 5) -> DataFrame:
 def unbeaten_runs(curated: DataFrame) -> DataFrame:
     """Per (Div, Season, Team): the longest streak of consecutive matches without defeat
     (by match date, then Match_ID) and the date it started; 0 and null if every match
-    was lost. On equal lengths the earliest streak wins."""
+    was lost. On equal lengths the earliest streak wins.
+
+    Matches are ordered within a team's day only. Each day becomes one row with the streaks
+    at its start and end and its longest one, so that a season's window holds a row a day.
+    """
     keys = ["Div", "Season", "Team"]
-    rows = team_matches(curated)
-    order = Window.partitionBy(*keys).orderBy("match_date", "Match_ID")
-    lost = F.when(F.col("result") == LOSS, 1).otherwise(0)
-    marked = rows.select(
-        *keys, "match_date", lost.alias("_lost"),
-        F.row_number().over(order).alias("_pos"),
-        F.sum(lost).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
-    )
-    runs = (
-        marked.where(F.col("_lost") == 0)
-        .groupBy(*keys, "_run")
-        .agg(F.count(F.lit(1)).alias("_len"), F.min("_pos").alias("_start"),
-             F.min("match_date").alias("_start_date"))
-    )
-    best = runs.groupBy(*keys).agg(
-        F.max(F.struct(F.col("_len"), (-F.col("_start")).alias("_neg"), F.col("_start_date")))
-        .alias("_best")
+    day = [*keys, "match_date"]
+    lost = (F.col("result") == LOSS).cast("int")
+    within = Window.partitionBy(*day).orderBy("Match_ID").rowsBetween(Window.unboundedPreceding, 0)
+    matches = team_matches(curated).select(*day, "Match_ID", F.coalesce(lost, F.lit(0)).alias("_lost"))
+    streaks = matches.withColumn("_losses", F.sum("_lost").over(within)).groupBy(*day, "_losses").agg(
+        F.count_if(F.col("_lost") == 0).alias("_len"))
+    days = streaks.groupBy(*day).agg(
+        F.max("_losses").alias("_losses"),
+        F.coalesce(F.max(F.when(F.col("_losses") == 0, F.col("_len"))), F.lit(0)).alias("_head"),
+        F.max_by("_len", "_losses").alias("_tail"),
+        F.max("_len").alias("_longest"),
     )
-    teams = marked.select(*keys).distinct()
-    return teams.join(best, keys, "left").select(
-        *keys,
-        F.coalesce(F.col("_best._len"), F.lit(0)).cast("int").alias("longest_unbeaten"),
-        F.col("_best._start_date").alias("run_start"),
+    # A streak that crosses days has the number of days with a defeat before it in common.
+    defeated = (F.col("_losses") > 0).cast("int")
+    upto = Window.partitionBy(*keys).orderBy("match_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("_run", F.sum(defeated).over(upto))
+
+    def piece(run: F.Column, length: str, whole: F.Column) -> F.Column:
+        return F.struct(run.alias("_run"), F.col(length).alias("_len"), whole.alias("_longest"), F.col("match_date"))
+
+    end = piece(F.col("_run"), "_tail", F.col("_longest"))
+    start = piece(F.col("_run") - 1, "_head", F.lit(0).cast("long"))
+    pieces = days.select(*keys, F.inline(F.when(F.col("_losses") > 0, F.array(start, end)).otherwise(F.array(end))))
+
+    def streak(length: F.Column, first: F.Column) -> F.Column:
+        return F.struct(length.alias("len"), (-F.unix_date(first)).alias("earliest"))
+
+    started = F.min(F.when(F.col("_len") > 0, F.col("match_date")))
+    runs = pieces.groupBy(*keys, "_run").agg(
+        F.greatest(streak(F.sum("_len"), started), F.max(streak(F.col("_longest"), F.col("match_date")))).alias("_best"))
+    best = runs.groupBy(*keys).agg(F.max("_best").alias("_best"))
+    length = F.col("_best.len")
+    return best.select(
+        *keys, length.cast("int").alias("longest_unbeaten"),
+        F.when(length > 0, F.date_from_unix_date(-F.col("_best.earliest"))).alias("run_start"),
     )
 
 
