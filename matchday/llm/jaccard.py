@@ -43,6 +43,8 @@ from matchday.storage import new_work_path
 BAND = 1.25
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCUMENTS = 512
+#: The low bits of a key hold its band, so that a key is one number wherever it is sent.
+BAND_BITS = 7
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -127,23 +129,22 @@ def keys_of(shingles: np.ndarray, percent: int) -> dict[int, np.ndarray]:
 
 
 def set_rows(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit hash of the set (set_a, set_b) and all its keys with
-    their bands, from one pass over the texts."""
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<struct<band: int, key: long>>"
+    """doc_id, n_shingles, a 128-bit hash of the set (set_a, set_b) and all its keys,
+    from one pass over the texts."""
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                totals, ends, bands, keys = [], [0], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+                totals, ends, keys = [], [0], [np.zeros(0, np.uint64)]
                 for s in shingle_sets(part["text"], length):
                     totals.append((len(s), int(np.bitwise_xor.reduce(mix(s))), int(s.sum())) if len(s) else (0, 0, 0))
                     by_band = keys_of(s, percent) if len(s) else {}
-                    bands += [np.full(len(own), band, np.int32) for band, own in by_band.items()]
-                    keys += by_band.values()
+                    bits = np.uint64(BAND_BITS)
+                    keys += [own >> bits << bits | np.uint64(band) for band, own in by_band.items()]
                     ends.append(ends[-1] + sum(map(len, by_band.values())))
                 count, a, b = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in zip(*totals))
-                flat = pa.StructArray.from_arrays(
-                    [pa.array(np.concatenate(bands)), pa.array(np.concatenate(keys).view(np.int64))], ["band", "key"])
+                flat = pa.array(np.concatenate(keys).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], count, a, b, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
                     ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
@@ -233,10 +234,11 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     classes = stored(sets.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first")), "classes")
     firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles")
 
-    keys = sets.join(firsts, "doc_id", "left_semi").select("doc_id", F.inline("keys"))
+    keys = sets.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    band = F.col("key").bitwiseAND(F.lit(2**BAND_BITS - 1))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
     shared = stored(shared.where("b < last").select("key", "b"), "shared")
-    found = keys.join(shared, "key").where("doc_id > b").groupBy("doc_id", "band").agg(F.sort_array(F.collect_set("b")).alias("b"))
+    found = keys.join(shared, "key").where("doc_id > b").groupBy("doc_id", band.alias("band")).agg(F.sort_array(F.collect_set("b")).alias("b"))
     # A document links to the smallest of its partners and so do the others, which many
     # documents have in common: about one link a document is left.
     ends = F.explode(F.concat(F.array("doc_id"), F.expr("slice(b, 2, size(b))")))
