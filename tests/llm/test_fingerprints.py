@@ -27,6 +27,18 @@ def test_edited_texts_and_likeness(spark, scratch):
     assert sum(r.near_edited for r in plain) / len(plain) > 0.2 > 0.05 > sum(r.near_next for r in plain) / len(plain)
 
 
+def test_short_texts_keep_their_terms(spark):
+    words = [f"word{i}" for i in range(60)]
+    rows = [(w, f"{w} {words[i - 1]} {words[i - 2]} {words[i - 3]}", f"{w} {words[i - 1]} {words[i - 2]} other") for i, w in enumerate(words)]
+    frame = spark.createDataFrame(rows, "word string, text string, changed string")
+    bitmap = fingerprints.lexicon(frame)
+    for name in frame.columns:
+        frame = fingerprints.with_fingerprint(frame, name, f"{name}_print", bitmap)
+    found = frame.select("word_print", fingerprints.likeness(F.col("text_print"), F.col("changed_print")).alias("near")).collect()
+    assert len({tuple(r.word_print) for r in found}) == len(words)
+    assert sum(r.near > 0 for r in found) >= 55
+
+
 def test_one_row_and_no_rows(spark):
     one = spark.createDataFrame([(3, "a")], "doc_id long, text string")
     assert [tuple(r) for r in fingerprints.with_next(one, "doc_id", ["text"]).collect()] == [(3, "a", "a")]
