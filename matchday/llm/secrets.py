@@ -27,7 +27,8 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
-ALPHABET = string.ascii_letters + string.digits + "+/=_-"
+MARKS = "+/=_-"
+ALPHABET = string.ascii_letters + string.digits + MARKS
 LONG_TOKEN = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}"
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -39,17 +40,26 @@ BACKOFF = 20
 
 
 def labelled_tokens(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """token and random: identifiers made of the words of some documents, and digests of
-    the same documents written in the alphabets that secrets use."""
+    """token and random: digests of some documents written in the alphabets that secrets use,
+    and ordinary tokens: the documents' words and decimal numbers joined as in identifiers,
+    paths, dates and queries, long numbers, and runs of one character as in rules and borders.
+
+    Blanks part the tokens of one row.
+    """
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi").where("text is not null")
     digest = F.sha2(F.concat_ws("-", F.col("doc_id").cast("string"), "text"), 512)
-    words = F.regexp_replace("text", "[^A-Za-z]*[0-9][^ ]*|[^A-Za-z]+", "_")
-    base64 = F.base64(F.unhex(digest))
+    words = F.regexp_replace("text", "[^A-Za-z]*[0-9][^ ]*|[^A-Za-z]+", " ")
+    joined = lambda mark: F.concat_ws(
+        " ", F.translate(words, " ", mark), F.regexp_replace(digest, "[a-f]+", mark), F.repeat(F.lit(mark), F.size(F.split(words, " "))))
+    doubled = " ".join(2 * c for c in string.ascii_letters)
+    ordinary = [*map(joined, MARKS), F.translate(F.upper(words), " ", "_"), F.regexp_replace(digest, "[a-f]+", ""), F.lit(doubled)]
+    # Padding is not random.
+    base64 = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
     return texts.select(
         F.explode(
             F.array(
-                F.struct(words.alias("token"), F.lit(False).alias("random")),
+                *(F.struct(token.alias("token"), F.lit(False).alias("random")) for token in ordinary),
                 F.struct(digest.alias("token"), F.lit(True).alias("random")),
                 F.struct(base64.alias("token"), F.lit(True).alias("random")),
                 F.struct(F.reverse(base64).alias("token"), F.lit(True).alias("random")),
