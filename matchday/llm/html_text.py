@@ -4,8 +4,9 @@ The standard library's parser reads a page as a stream of events. Text between t
 elements is one line, with the number of tags that it had. Menus, footers, forms, scripts and
 the like are left out by their element, role or class. Of the rest, lines of an article have
 much text for each tag: the ratio is smoothed over neighbouring lines, and lines at or above a
-threshold mark the region that holds the content. A region is an article, a main element, or
-else an outermost section of the page. All lines of a content region stay, short ones too.
+threshold mark the regions that hold content. A region is an article, a main element, or
+else an outermost section of the page. All lines of a content region stay, short ones too, and
+so do headings that lead into one.
 
 A null or empty page has an empty text, and so has one without text outside the parts left
 out. Unclosed elements end with the element around them; a page may stop anywhere.
@@ -36,6 +37,7 @@ MARKS = set(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 SECTIONS = set("div section table".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 SMOOTHING = [math.exp(-(d * d) / 2) for d in range(-2, 3)]
 
 _WORDS = re.compile(r"[a-z]+")
@@ -43,19 +45,20 @@ _SPACE = re.compile(r"\s+")
 
 
 class PageLines(HTMLParser):
-    """Collects (region, text, tags) for each line of a page; region 0 is the page itself."""
+    """Collects (region, text, tags, heading) for each line of a page; region 0 is the page itself."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []
-        self.lines: list[tuple[int, str, int]] = []
+        self.lines: list[tuple[int, str, int, bool]] = []
         self.articles: set[int] = set()
         self.regions, self.text, self.tags = 0, [], 0
 
     def end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.lines.append((self.open[-1][2] if self.open else 0, text, self.tags))
+            block = next((tag for tag, *_ in reversed(self.open) if tag not in INLINE), "")
+            self.lines.append((self.open[-1][2] if self.open else 0, text, self.tags, block in HEADINGS))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,7 +77,9 @@ class PageLines(HTMLParser):
             return
         if not out:
             named = dict(attrs)
-            marks = _WORDS.findall(f"{named.get('class') or ''} {named.get('id') or ''}".lower())
+            marks = set(_WORDS.findall(f"{named.get('class') or ''} {named.get('id') or ''}".lower()))
+            if region in self.articles:
+                marks.discard("header")
             around = tag not in ("html", "body", "article", "main") or "comment" in marks
             out = tag in LEFT_OUT or (named.get("role") or "").lower() in ROLES or around and not MARKS.isdisjoint(marks)
             out = out or tag == "header" and region not in self.articles
@@ -109,21 +114,26 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
-def content_lines(lines: list[tuple[int, str, int]], articles: set[int]) -> list[str]:
-    """The lines of the regions that the smoothed ratio of text to tags marks as content."""
-    ratios = [len(text) / max(tags, 1) for _, text, tags in lines]
+def content_lines(lines: list[tuple[int, str, int, bool]], articles: set[int]) -> list[str]:
+    """The lines of the regions that the smoothed ratio of text to tags marks as content, and
+    the headings right before them."""
+    ratios = [len(text) / max(tags, 1) for _, text, tags, _ in lines]
     padded = [0.0, 0.0, *ratios, 0.0, 0.0]
     smooth = [sum(w * r for w, r in zip(SMOOTHING, padded[i:])) / sum(SMOOTHING) for i in range(len(ratios))]
     mean = sum(smooth) / max(len(smooth), 1)
-    weight: dict[int, float] = defaultdict(float)
-    for (region, text, _), value in zip(lines, smooth):
+    weight: dict[int, int] = defaultdict(int)
+    for (region, text, *_), value in zip(lines, smooth):
         if value >= mean / 2:
             weight[region] += len(text)
-    # An article element says where the content is, unless hardly any text lies in one.
-    most = max(weight.values(), default=0)
-    named = {r for r in weight if r in articles and weight[r] >= most / 10}
-    kept = named or {r for r in weight if weight[r] >= most / 4}
-    return [text for region, text, _ in lines if region in kept]
+    # Article elements say where the content is, unless hardly any text lies in them.
+    named = weight.keys() & articles
+    kept = named if sum(weight[r] for r in named) >= max(weight.values(), default=0) / 10 else weight.keys()
+    found, leads = [], False
+    for region, text, _, heading in reversed(lines):
+        leads = region in kept or heading and leads
+        if leads:
+            found.append(text)
+    return found[::-1]
 
 
 def main_text(html: str | None) -> str:

@@ -17,6 +17,10 @@ PAGES = [
     (f"<main><header><h1>Title</h1></header><p><b>{LONG}<br><p>Two<form>Mail <input></form></main><aside>{LONG}</aside>", f"Title\n{LONG}\nTwo"),
     (f"<article><p>{LONG}<div class='ad'>Buy &lt;now&gt;</div>end", f"{LONG}\nend"),
     ("plain text only", "plain text only"),
+    (f"<article><p>{LONG}</article><article>{f'<p>{LONG}' * 15}</article>", "\n".join([LONG] * 16)),
+    (f"<h1>Cup final</h1><div>{f'<p>{LONG}' * 9}</div><section><p>{LONG}</section>", "\n".join(["Cup final", *[LONG] * 10])),
+    (f"<h1>Cup final</h1><article><p>{LONG}</article>", f"Cup final\n{LONG}"),
+    (f"<article><header class='entry-header'><h1>Cup final</h1></header><p>{LONG}</article>", f"Cup final\n{LONG}"),
 ]
 
 
