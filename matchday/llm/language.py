@@ -8,7 +8,8 @@ that language, and the shortest wins; ties go to the first name.
 
 Phrases end at the borders of words, so every distinct word is parsed once for each language
 and then counted. Only letters, in lower case, are read. A text without letters, or a null
-one, is undetermined, and so is every text if nothing was learned.
+one, is undetermined, and so is every text if nothing was learned. Copies of a text teach no
+more than one.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from matchday.sources.tables import read_table
 
 UNDETERMINED = "und"
-#: Documents expected in the training sample of each language, and the words kept of them.
+#: Different texts expected in the training sample of each language, and the words kept of them.
 TRAINING_DOCUMENTS = 150
 TRAINING_WORDS = 5000
 #: A text with more bits for each letter than this is in none of the languages.
@@ -127,10 +128,10 @@ def learn_languages(labelled: DataFrame) -> Model:
     """Each language's name and the commonest words of a sample of its texts.
 
     ``labelled`` has text and lang. The sample is drawn by a hash of the text, with a rate for
-    each language that makes its expected size ``TRAINING_DOCUMENTS``.
+    each language that makes its expected number of different texts ``TRAINING_DOCUMENTS``.
     """
-    labelled = labelled.where("lang is not null and text is not null")
-    counts = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    counts = {lang: n for lang, n in labelled.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not counts:
         return ()
     rate = F.lit(0.0)
@@ -138,7 +139,7 @@ def learn_languages(labelled: DataFrame) -> Model:
         rate = F.when(F.col("lang") == lang, TRAINING_DOCUMENTS / n).otherwise(rate)
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     words: dict[str, Counter] = {lang: Counter() for lang in counts}
-    for lang, text in labelled.where(drawn < rate).select("lang", "text").toLocalIterator():
+    for lang, text in labelled.where(drawn < rate).dropDuplicates(["lang", "key"]).select("lang", "text").toLocalIterator():
         words[lang].update(set(_WORD.findall(text.lower())))
     chosen = {lang: sorted(found, key=lambda w: (-found[w], w))[:TRAINING_WORDS] for lang, found in words.items()}
     return tuple((lang, f" {' '.join(chosen[lang])} ") for lang in sorted(chosen) if chosen[lang])
@@ -158,7 +159,10 @@ def predict_languages(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_known_languages(documents: DataFrame, model: Model, most_bits: float = MOST_BITS) -> DataFrame:
-    """The documents in one of the languages, with all their columns."""
+    """The documents in one of the languages, with all their columns; all documents if no
+    language was learned."""
+    if not model:
+        return documents
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -48,3 +48,15 @@ def test_odd_rows(spark):
     empty = frame.where("1 = 0")
     assert language.learn_languages(empty) == () and language.predict_languages(empty, ()).count() == 0
     assert {r.lang_pred for r in language.predict_languages(frame, ()).collect()} == {"und"}
+
+
+def test_copies_do_not_hide_a_language(spark):
+    hot = [f"die mannschaft gewann {i}" for i in range(20)]
+    rows = [(t, "de") for t in hot for _ in range(3000)] + [("the home side won", "en")]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert model == (("de", " die gewann mannschaft "), ("en", " home side the won "))
+
+
+def test_all_documents_stay_without_labels(spark):
+    frame = spark.createDataFrame([(1, "the home side won", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert language.keep_known_languages(frame, language.learn_languages(frame)).count() == 2
