@@ -12,47 +12,24 @@ similar pair agrees on a whole segment, and looks for documents that agree on on
    with more empty ones than that also gives the keys of its segments with one shingle
    deleted. The rare set that even these cannot cover also gives its first H + 1 shingles
    in hash order, of which a similar pair shares one.
-4. Sets that share a key are candidates. Each links to the smallest doc_id of the key, so a
-   key of n documents costs n links, not n * n. Linked sets of a band form clusters, and every
-   similar pair lies inside one.
-5. Each cluster is cut into blocks of bounded size. Every pair of blocks is compared exactly
-   in its own task, which returns only the links that a spanning forest needs.
 
-A null text, or one without words, has no shingles and links with nothing. With fewer words
-than a shingle has, the whole sequence is the only one. Every input row gives one row, also
-if a doc_id repeats. A null doc_id is left out. Columns other than doc_id and text are ignored.
+How keys become groups, and what null and short texts give, is told in ``linked_sets``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm.words import mix, sequence_hashes, slices, split_words
-from matchday.operators.graph import connected_groups
+from matchday.llm.linked_sets import linked_groups
+from matchday.llm.words import mix
 from matchday.sources.tables import read_table
-from matchday.storage import new_work_path
 
 BAND = 1.25
-BLOCK_SHINGLES = 400_000
-BLOCK_DOCUMENTS = 512
-#: The low bits of a key hold its band, so that a key is one number wherever it is sent.
-BAND_BITS = 7
-
-
-def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    words = split_words(texts, lower=True)
-    for a, b in zip(words.first[:-1], words.first[1:]):
-        own = words.hashes[a:b]
-        yield np.unique(sequence_hashes(own, min(length, max(len(own), 1))))
 
 
 def most_different(larger: int, percent: int) -> int:
@@ -94,16 +71,15 @@ def band_of(size: int) -> int:
     return band
 
 
-def keys_of(shingles: np.ndarray, percent: int) -> dict[int, np.ndarray]:
-    """All keys under which a set is indexed, by band."""
-    size, by_band = len(shingles), {}
-    for band in range(band_of(size), -1, -1):
+def set_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """All keys under which a set is indexed."""
+    size, found = len(shingles), [np.zeros(0, np.uint64)]
+    for band in range(band_of(size) if size else -1, -1, -1):
         low, high, segments, spare = band_plan(band, percent)
         if size * percent > high * 100:
             break  # no partner is as small as this
         if low > high:
             continue  # no whole number lies in this band
-        found = []
         salt = np.uint64(band + 1)
         # Sums of two halves stay exact in floating point and need no sorting.
         spread = mix(shingles + salt)
@@ -124,93 +100,7 @@ def keys_of(shingles: np.ndarray, percent: int) -> dict[int, np.ndarray]:
                              + sums[1][at] - low_half[left].astype(np.uint64)))
         if empty >= spare + 2:
             found.append(mix(shingles[: segments - spare] ^ (salt << np.uint64(40))))
-        by_band[band] = np.unique(np.concatenate(found))
-    return by_band
-
-
-def set_rows(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit hash of the set (set_a, set_b) and all its keys,
-    from one pass over the texts."""
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                totals, ends, keys = [], [0], [np.zeros(0, np.uint64)]
-                for s in shingle_sets(part["text"], length):
-                    totals.append((len(s), int(np.bitwise_xor.reduce(mix(s))), int(s.sum())) if len(s) else (0, 0, 0))
-                    by_band = keys_of(s, percent) if len(s) else {}
-                    bits = np.uint64(BAND_BITS)
-                    keys += [own >> bits << bits | np.uint64(band) for band, own in by_band.items()]
-                    ends.append(ends[-1] + sum(map(len, by_band.values())))
-                count, a, b = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in zip(*totals))
-                flat = pa.array(np.concatenate(keys).view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], count, a, b, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
-
-    return documents.select("doc_id", "text").mapInArrow(rows, schema)
-
-
-def links_between(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links of a spanning forest among similar pairs, between two blocks or within one.
-
-    ``side`` is 0 or 1 by block; if both occur, only pairs across them are compared.
-    """
-    sizes = np.array([len(s) for s in sets])
-    universe, place = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    a = np.flatnonzero(side == side.min())
-    b = np.flatnonzero(side == side.max())
-    shared = np.zeros((len(a), len(b)), np.float32)
-    order = np.argsort(place, kind="stable")
-    place, row = place[order], row[order]
-    step = 4096
-    for low in range(0, len(universe), step):
-        i, j = np.searchsorted(place, [low, low + step])
-        part = np.zeros((len(sets), min(step, len(universe) - low)), np.float32)
-        part[row[i:j], place[i:j] - low] = 1
-        shared += part[a] @ part[b].T
-    both = sizes[a][:, None] + sizes[b][None, :] - shared
-    root = list(range(len(sets)))
-
-    def top(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    links = []
-    for i, j in np.argwhere(100 * shared >= percent * both):
-        x, y = top(int(a[i])), top(int(b[j]))
-        if x != y:
-            root[max(x, y)] = min(x, y)
-            links.append((int(ids[a[i]]), int(ids[b[j]])))
-    return links
-
-
-def similar_links(members: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect every similar pair of each cluster.
-
-    ``members``: doc_id, text, n_shingles, cluster and blocks, the number of blocks into
-    which the cluster is cut.
-    """
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = list(shingle_sets(pa.array(group["text"], pa.large_string()), length))
-        found = links_between(group["doc_id"].to_numpy(), sets, group["side"].to_numpy(), percent)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pairs = members.withColumn("own", block).withColumn("other", other)
-    return (
-        pairs.withColumn("i", F.least("own", "other"))
-        .withColumn("j", F.greatest("own", "other"))
-        .withColumn("side", (F.col("own") == F.col("j")).cast("int"))
-        .groupBy("cluster", "i", "j")
-        .applyInPandas(compare, "a long, b long")
-    )
+    return np.unique(np.concatenate(found))
 
 
 def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -219,49 +109,7 @@ def similar_groups(documents: DataFrame, length: int = 5, percent: int = 80) ->
     Documents link when ``100 * shared >= percent * united`` for their sets of shingles of
     ``length`` words.
     """
-    spark = documents.sparkSession
-    home = new_work_path(spark, "similar-groups")
-    documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{home}/{name}")
-        return spark.read.parquet(f"{home}/{name}")
-
-    # Tables of one row per key are written before they are joined: Spark can then split a
-    # hot key of the other side, or broadcast the table if its size on disk is small.
-    sets = stored(set_rows(documents, length, percent), "sets")
-    same_set = ["n_shingles", "set_a", "set_b"]
-    classes = stored(sets.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first")), "classes")
-    firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles")
-
-    keys = sets.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    band = F.col("key").bitwiseAND(F.lit(2**BAND_BITS - 1))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-    shared = stored(shared.where("b < last").select("key", "b"), "shared")
-    found = keys.join(shared, "key").where("doc_id > b").groupBy("doc_id", band.alias("band")).agg(F.sort_array(F.collect_set("b")).alias("b"))
-    # A document links to the smallest of its partners and so do the others, which many
-    # documents have in common: about one link a document is left.
-    ends = F.explode(F.concat(F.array("doc_id"), F.expr("slice(b, 2, size(b))")))
-    candidates = found.select("band", ends.alias("doc_id"), F.col("b")[0].alias("b")).distinct()
-    # Clusters form within a band, so that chance links do not chain documents of all sizes.
-    within = lambda c: F.struct("band", F.col(c).alias("doc_id"))
-    candidates = candidates.select(within("doc_id").alias("a"), within("b").alias("b"))
-    clusters = connected_groups(stored(candidates, "candidates"))
-    members = clusters.select(F.col("team.doc_id"), F.col("group").alias("cluster")).join(firsts, "doc_id")
-    members = stored(members, "members")
-    blocks = members.groupBy("cluster").agg(
-        F.greatest(
-            F.ceil(F.count("*") / F.lit(BLOCK_DOCUMENTS)), F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
-        ).alias("blocks")
-    )
-    members = members.join(stored(blocks, "blocks"), "cluster")
-    links = stored(similar_links(members.join(documents, "doc_id"), length, percent).distinct(), "links")
-
-    groups = connected_groups(links).select(F.col("team").alias("first"), "group")
-    reached = classes.join(groups, "first", "left").select(
-        *same_set, F.coalesce("group", "first").alias("component_id"))
-    return sets.join(stored(reached, "reached"), same_set, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return linked_groups(documents, length, percent, lambda sets: [set_keys(s, percent) for s in sets])
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,6 +118,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of each group, the smallest doc_id stays."""
-    groups = similar_groups(documents, length, percent).where("component_id = doc_id").select("doc_id")
-    return documents.join(groups, "doc_id", "left_semi").select(documents.columns)
+    """The documents without near duplicates: of each group, the smallest doc_id stays.
+
+    Rows without a doc_id stay, and so do all rows of a doc_id that stays.
+    """
+    groups = similar_groups(documents, length, percent).where("component_id != doc_id").select("doc_id")
+    return documents.join(groups, "doc_id", "left_anti").select(documents.columns)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchday.llm import jaccard
+from matchday.llm import jaccard, linked_sets
 from matchday.llm.words import sequence_hashes, split_words
 
 
@@ -48,7 +48,7 @@ def edited_copies(seed):
 
 @pytest.mark.parametrize("length, percent", [(3, 90), (5, 80)])
 def test_groups_equal_comparison_of_all_pairs(spark, length, percent, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 3)
+    monkeypatch.setattr(linked_sets, "BLOCK_DOCUMENTS", 3)
     rows = edited_copies(percent)
     frame = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, key int")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(frame, length, percent).collect()}
@@ -67,8 +67,7 @@ def test_similar_sets_always_share_a_key(percent):
         y = np.unique(np.concatenate([pick.permutation(x)[gone:], pick.integers(0, 2**63, added).astype(np.uint64)]))
         same = len(np.intersect1d(x, y))
         if len(y) and 100 * same >= percent * (len(x) + len(y) - same):
-            keys, others = jaccard.keys_of(x, percent), jaccard.keys_of(y, percent)
-            assert any(len(np.intersect1d(keys[band], others[band])) for band in keys.keys() & others.keys())
+            assert len(np.intersect1d(jaccard.set_keys(x, percent), jaccard.set_keys(y, percent)))
 
 
 def test_empty_table(spark):
