@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1342543DE82EF95
 SLICE_BYTES = 2_000_000
+LOT_BYTES = 1 << 16
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -79,11 +80,20 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     first = np.searchsorted(starts, at).astype(np.int64)
     if not len(starts):
         return Words(first, np.zeros(0, np.uint64))
-    lengths = np.diff(starts, append=len(data))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    value = (data[starts[0] :].astype(np.uint64) + np.uint64(1)) * inside[starts[0] :]
-    value *= powers(BYTE_BASE, int(lengths.max()))[place]
-    return Words(first, mix(np.add.reduceat(value, starts - starts[0])))
+    ends = np.append(starts[1:], len(data))
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        # Some words at a time, because each byte of them needs several numbers.
+        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + LOT_BYTES, "right")))
+        low, high = starts[at], ends[stop - 1]
+        lengths = ends[at:stop] - starts[at:stop]
+        place = np.arange(low, high) - np.repeat(starts[at:stop], lengths)
+        value = (data[low:high].astype(np.uint64) + np.uint64(1)) * inside[low:high]
+        value *= powers(BYTE_BASE, int(lengths.max()))[place]
+        hashes[at:stop] = np.add.reduceat(value, starts[at:stop] - low)
+        at = stop
+    return Words(first, mix(hashes))
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
