@@ -5,8 +5,8 @@ at most k edits leaves one piece intact, so an exact search for all pieces finds
 candidate, and a bit-parallel edit distance around each hit confirms it or not.
 
 Letters are compared in lower case and all white space as blanks; positions are those of the
-original text. Items shorter than ``SHORTEST`` characters are left out, as chance finds them
-anywhere; so are null items. Equal rows of the benchmark count once. Null and empty documents
+original text. Items shorter than ``SHORTEST`` characters count only without edits and as whole
+words, as chance finds them anywhere else. Null and blank items are left out. Equal rows of the benchmark count once. Null and empty documents
 have no passages. Repeated rows of a document are reported one by one.
 """
 
@@ -72,9 +72,9 @@ class PassageFinder:
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for item_id, text in items:
             text = fold(text).strip()
-            if len(text) < SHORTEST:
+            if not text:
                 continue
-            budget = len(text) * edits // 100
+            budget = len(text) * edits // 100 if len(text) >= SHORTEST else 0
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces[text[a:b]].append((len(self.items), b))
@@ -102,6 +102,8 @@ class PassageFinder:
                     continue
                 if start >= 0 and text.startswith(item, start):
                     edits, begin, end = 0, start, start + len(item)
+                    if len(item) < SHORTEST and (text[max(start - 1, 0) : start].isalnum() or text[end : end + 1].isalnum()):
+                        continue
                 else:
                     low = max(start - budget, done[number], 0)
                     edits, end = nearest(item, text[low : start + len(item) + budget])

@@ -18,12 +18,12 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.llm.memory import kept
 from matchday.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -39,6 +39,16 @@ LONGEST_REMEMBERED = 40
 
 _WORD = re.compile(r"[^\W\d_]+")
 
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case. Other characters that count as parts of words, such as
+    fractions, are left out."""
+    found = _WORD.findall(text.lower())
+    if text.isascii() or all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in text.lower()).split()
+
+
 Model = tuple[tuple[str, str], ...]
 
 
@@ -103,7 +113,7 @@ class Parser:
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """The language, by how much it is shorter than the next one (0 to 1), and its bits
         for each letter."""
-        words = Counter(_WORD.findall((text or "").lower()))
+        words = Counter(words_of(text or ""))
         if not words or not self.names:
             return UNDETERMINED, 0.0, 0.0
         totals = [0] * len(self.names)
@@ -118,10 +128,9 @@ class Parser:
         return self.names[order[0]], lead, bits[order[0]] / max(letters, LEAST_LETTERS)
 
 
-@lru_cache(maxsize=1)
 def parser(model: Model) -> Parser:
     """The worker process's parser, which keeps its memory from task to task."""
-    return Parser(model)
+    return kept(Parser, model)
 
 
 def learn_languages(labelled: DataFrame) -> Model:
@@ -140,7 +149,7 @@ def learn_languages(labelled: DataFrame) -> Model:
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     words: dict[str, Counter] = {lang: Counter() for lang in counts}
     for lang, text in labelled.where(drawn < rate).dropDuplicates(["lang", "key"]).select("lang", "text").toLocalIterator():
-        words[lang].update(set(_WORD.findall(text.lower())))
+        words[lang].update(set(words_of(text)))
     chosen = {lang: sorted(found, key=lambda w: (-found[w], w))[:TRAINING_WORDS] for lang, found in words.items()}
     return tuple((lang, f" {' '.join(chosen[lang])} ") for lang in sorted(chosen) if chosen[lang])
 

@@ -140,7 +140,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
 
         for batch in batches:
             for part in slices(batch, "text"):
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"].to_pylist())):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"])):
                     packer.add(doc_id, np.concatenate([ids, end]))
                 yield from packed()
         packer.finish()

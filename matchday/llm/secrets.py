@@ -37,23 +37,42 @@ TRAINING_DOCUMENTS = 500
 #: Least mean log-likelihood ratio for a character of a random token, in nats.
 LEAST_RATIO = 0.7
 BACKOFF = 20
+#: Words that names in code and paths are made of; texts in prose may lack their letter pairs.
+CODE_WORDS = (
+    "abstract action adapter address after application array attribute base before begin block boolean bridge buffer build button "
+    "byte cache call channel check child class client close code collection color column command common component config "
+    "connection constant container content context controller convert copy count create current data database date debug "
+    "default delete description device dialog directory document double element empty engine entity error event example "
+    "exception execute export extension factory field file filter first float folder format frame function generator get global "
+    "group handler hash header height helper home image import index input insert instance integer interface internal invalid "
+    "item iterator job json key label language last layer layout length level library line link list listener load local lock "
+    "logger long manager map match max memory message metadata method min model module mouse name network next node number "
+    "object observer offset operation option order output package page parent parser password path pattern plugin point "
+    "policy pool position prefix previous process profile project property protocol provider proxy public query queue random "
+    "range read record reference registry remove render report request resource response result return role root row schema "
+    "scroll search section select sequence server service session set shape singleton size socket sort source stack start "
+    "state static status stop storage strategy stream string style subject suffix switch sync system table tag target task "
+    "template test text thread time token tools total trace transaction transform tree trigger type unique update upload url "
+    "user users util valid value variable vector version video view visible width window worker wrapper write xml zone"
+)
 
 
 def labelled_tokens(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
     """token and random: digests of some documents written in the alphabets that secrets use,
-    and ordinary tokens: the documents' words and decimal numbers joined as in identifiers,
-    paths, dates and queries, long numbers, and runs of one character as in rules and borders.
+    and ordinary tokens: the documents' words and decimal numbers joined as in identifiers, also
+    in mixed case, paths, dates and queries, long numbers, and runs of one character as in rules and borders.
 
     Blanks part the tokens of one row.
     """
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi").where("text is not null")
     digest = F.sha2(F.concat_ws("-", F.col("doc_id").cast("string"), "text"), 512)
-    words = F.regexp_replace("text", "[^A-Za-z]*[0-9][^ ]*|[^A-Za-z]+", " ")
+    words = F.concat_ws(" ", F.regexp_replace("text", "[^A-Za-z]*[0-9][^ ]*|[^A-Za-z]+", " "), F.lit(CODE_WORDS))
     joined = lambda mark: F.concat_ws(
         " ", F.translate(words, " ", mark), F.regexp_replace(digest, "[a-f]+", mark), F.repeat(F.lit(mark), F.size(F.split(words, " "))))
-    doubled = " ".join(2 * c for c in string.ascii_letters)
-    ordinary = [*map(joined, MARKS), F.translate(F.upper(words), " ", "_"), F.regexp_replace(digest, "[a-f]+", ""), F.lit(doubled)]
+    doubled = " ".join(12 * c for c in string.ascii_letters)
+    capitals = F.initcap(words)
+    ordinary = [*map(joined, MARKS), F.translate(capitals, " ", ""), F.translate(capitals, " ", "/"), F.translate(F.upper(words), " ", "_"), F.regexp_replace(digest, "[a-f]+", ""), F.lit(doubled)]
     # Padding is not random.
     base64 = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
     return texts.select(

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from matchday.llm.tokens import piece_tokenizer
 from matchday.llm.words import slices
@@ -122,41 +123,63 @@ class Codec:
         return out.T.ravel()[:count]
 
 
-def count_ids(documents: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
-    """id and count over all documents."""
+def with_ids(documents: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
+    """doc_id and the ids of each document, the end id at last, as 16-bit numbers where all ids
+    of the vocabulary fit, and as 32-bit numbers otherwise."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_tokenizer(tokenizer_path, False)
-        total = np.zeros(end + 1, np.int64)
+        kind = kind_of(max(tokenizer.tokenizer.get_vocab_size(), end + 1))
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = np.concatenate(list(tokenizer.encode(part["text"].to_pylist())))
-                found = np.bincount(ids, minlength=len(total))
-                found[end] += len(part)
-                found[: len(total)] += total
-                total = found
+                ids = [np.append(own, np.uint32(end)).astype(kind).tobytes() for own in tokenizer.encode(part["text"])]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, ids binary")
+
+
+def kind_of(size: int) -> str:
+    """The number type of ids below ``size``."""
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
+def count_ids(documents: DataFrame, size: int) -> DataFrame:
+    """id and count over the ids of all documents."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            total += np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind_of(size)), minlength=size)
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "count"])
 
-    return documents.select("text").mapInArrow(rows, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    return documents.select("ids").mapInArrow(rows, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
 BLOCKS = "part int, start long, doc_ids array<long>, n_tokens array<long>, marks array<long>, payload binary"
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end: int = END) -> None:
-    """Write the data set of all documents to ``path``."""
+    """Write the data set of all documents to ``path``.
+
+    Texts are tokenised once; their ids are kept in a table, from which the counts and then the
+    blocks are made.
+    """
     spark = documents.sparkSession
+    home = new_work_path(spark, "token-ids")
+    with_ids(documents, tokenizer_path, end).write.parquet(home)
+    tokenised = spark.read.parquet(home)
+    size = max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end + 1)
     # At most one row for each id of the vocabulary.
-    counts = count_ids(documents, tokenizer_path, end).orderBy("id").toPandas()
+    counts = count_ids(tokenised, size).orderBy("id").toPandas()
     ids = counts["id"].to_numpy()
     lengths = code_lengths(counts["count"].to_numpy()) if len(ids) else ids
     code = list(zip(ids.tolist(), lengths.tolist()))
     spark.createDataFrame(code, "id long, length int").coalesce(1).write.parquet(f"{path}/code")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, codec = piece_tokenizer(tokenizer_path, False), None
-        part, start, doc_ids, waiting, size = TaskContext.get().partitionId(), 0, [], [], 0
+        codec = None
+        part, start, doc_ids, waiting, count = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pa.RecordBatch:
             payload, marks = codec.encode(np.concatenate(waiting))
@@ -167,18 +190,17 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end:
 
         for batch in batches:
             codec = codec or Codec(ids, lengths)
-            for piece in slices(batch, "text"):
-                for doc_id, own in zip(piece["doc_id"].to_pylist(), tokenizer.encode(piece["text"].to_pylist())):
-                    doc_ids.append(doc_id)
-                    waiting.append(np.append(own, np.uint32(end)))
-                    size += len(own) + 1
-                    if size >= BLOCK_IDS:
-                        yield block()
-                        start, doc_ids, waiting, size = start + size, [], [], 0
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+                doc_ids.append(doc_id)
+                waiting.append(np.frombuffer(own, kind_of(size)))
+                count += len(waiting[-1])
+                if count >= BLOCK_IDS:
+                    yield block()
+                    start, doc_ids, waiting, count = start + count, [], [], 0
         if waiting:
             yield block()
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = tokenised.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(rows, BLOCKS).write.parquet(f"{path}/blocks")
 
 

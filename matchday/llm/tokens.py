@@ -1,98 +1,142 @@
-"""Token ids of whole texts by a public tokenizer, with a memory of pieces already seen.
+"""Token ids of whole texts by a public tokenizer, which sees each piece of text only once.
 
-Both vocabularies in use cut a text at white space before they merge characters, so the ids
-of a text are those of its pieces in order. Most pieces occur again and again; each worker
-process keeps the ids of the first ones it meets, up to a fixed number, and asks the
-tokenizer only for the others.
+The vocabularies in use cut a text at white space, and before a full stop or comma that follows
+a letter, before they merge characters. So the ids of a text are those of its pieces in order.
+Each worker process keeps the ids of the pieces that it has met as arrays, up to a fixed number,
+and then begins anew. Pieces are told apart by 64-bit hashes.
+
+Texts with marks that may be special tokens, or with white space beyond ASCII, are rare and go
+to the tokenizer as a whole.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from matchday.llm.memory import kept
+from matchday.llm.words import LOWER, SEPARATOR, hash_stretches, text_bytes
 
-REMEMBERED = 1_500_000
-BATCH_CHARACTERS = 2_000_000
+#: A piece and its ids take about 40 bytes.
+REMEMBERED = 1_000_000
 LINES = 2000
+WHOLE = r"<\||[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-#: White space as Unicode has it; Python's own class has four control characters more.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: For vocabularies whose tokens hold white space: one blank goes with the word after it. A
-#: full stop or comma after a word of plain letters begins a new piece, so that the word is
-#: the same piece as elsewhere.
-WITH_SPACE = re.compile(
-    rf" ?[{LETTER}]+(?=[{SPACE}.,]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
-)
-#: For vocabularies that drop white space: any cut at a blank or line break will do.
-WITHOUT_SPACE = re.compile(r"[ \n\t\r]+")
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 
 
 class PieceTokenizer:
-    """Ids of texts as little-endian unsigned 32-bit integers."""
+    """Ids of texts. ``keeps_space`` tells whether the vocabulary's tokens hold white space; then
+    one blank goes with the word after it."""
 
     def __init__(self, path: str, keeps_space: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.keeps_space = keeps_space
-        self.known: dict[str, bytes] = {"": b""}
-
-    def pieces(self, text: str) -> list[str]:
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.at, self.count = np.zeros((2, 0), np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
+        whole = pc.match_substring_regex(texts, WHOLE)
+        data, at = text_bytes(pc.if_else(whole, "", texts))
+        starts, first = self.pieces(data, at)
+        ids, ends = self.ids_of(data, starts)
+        found = np.split(ids, np.append(0, ends)[first][1:-1])
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+            found[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
+        return found
+
+    def pieces(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pieces start in the bytes of all texts, and the number of each text's first one."""
+        space = SEPARATOR[data]
+        before, after = np.roll(space, 1), np.roll(space, -1)
+        ends = at[1:][np.diff(at) > 0] - 1
+        after[ends] = True
+        begins = space & ~before
         if self.keeps_space:
-            return WITH_SPACE.findall(text)
-        return WITHOUT_SPACE.split(text.lower() if text.isascii() else text)
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text in turn; a null text has none."""
-        waiting: list[list[str]] = []
-        size = 0
-        for text in texts:
-            waiting.append(self.pieces(text or ""))
-            size += len(text or "")
-            if size >= BATCH_CHARACTERS:
-                yield from self._ids(waiting)
-                waiting, size = [], 0
-        yield from self._ids(waiting)
-
-    def _ids(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
-        new = list(set().union(*texts) - self.known.keys())
-        found = dict(self._look_up(new))
-        room = REMEMBERED - len(self.known)
-        if len(new) <= room:
-            self.known.update(found)
-            found = self.known
+            # The last space before a word is a piece of its own, or part of the word if blank.
+            begins |= space & ~after
+            begins |= ~space & before & (np.roll(data, 1) != ord(" "))
         else:
-            found.update((x, self.known[x]) for text in texts for x in text if x not in found)
-        for text in texts:
-            yield np.frombuffer(b"".join(map(found.__getitem__, text)), "<u4")
-
-    def _look_up(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of new pieces. Where a line break is a token of its own, many words are encoded
-        as lines of one text, which is faster than one by one."""
-        single = pieces
-        if self.keeps_space:
-            single = [x for x in pieces if x.isspace()]
-            words = [x for x in pieces if not x.isspace()]
+            begins = ~space & before
+        begins |= ((data == ord(".")) | (data == ord(","))) & np.roll(_LETTER[data], 1)
+        begins[at[:-1][np.diff(at) > 0]] = True
+        starts = np.flatnonzero(begins)
+        return starts, np.searchsorted(starts, at)
+
+    def ids_of(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in order, and the number of ids up to the end of each piece."""
+        if not len(starts):
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        ends = np.append(starts[1:], len(data))
+        folded = data if self.keeps_space else LOWER[data]
+        counted = None if self.keeps_space else ~SEPARATOR[data]
+        hashes, place, piece = np.unique(hash_stretches(folded, starts, ends, counted), return_index=True, return_inverse=True)
+        self.learn(hashes, [folded[starts[i] : ends[i]].tobytes().decode() for i in place[self.unknown(hashes)].tolist()])
+        known = np.searchsorted(self.hashes, hashes)[piece]
+        count = self.count[known]
+        ends = np.cumsum(count)
+        source = np.repeat(self.at[known] - ends + count, count) + np.arange(ends[-1])
+        return self.ids[source].astype("<u4", copy=False), ends
+
+    def unknown(self, hashes: np.ndarray) -> np.ndarray:
+        if len(self.hashes) + len(hashes) > REMEMBERED:
+            self.forget()
+        if not len(self.hashes):
+            return np.ones(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes
+
+    def learn(self, hashes: np.ndarray, new: list[str]) -> None:
+        """Add the ids of new pieces; ``hashes`` are those of known and new ones."""
+        if not new:
+            return
+        ids, at, count = self.look_up(new)
+        hashes = np.concatenate([self.hashes, hashes[self.unknown(hashes)]])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.at = np.concatenate([self.at, len(self.ids) + at])[order]
+        self.count = np.concatenate([self.count, count])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+    def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of new pieces, and where those of each begin and how many they are. Where a
+        line break is a token of its own, many words are encoded as lines of one text, which is
+        faster than one by one."""
+        lines = [i for i, x in enumerate(pieces) if self.keeps_space and not x.isspace()]
+        others = [i for i, x in enumerate(pieces) if not self.keeps_space or x.isspace()]
+        ids, counts = [], []
+        if lines:
             (line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
-            for at in range(0, len(words), LINES):
-                lines = words[at : at + LINES]
-                ids = np.array(self.tokenizer.encode("\n".join([*lines, ""]), add_special_tokens=False).ids, "<u4")
-                data, start = ids.tobytes(), 0
-                for word, end in zip(lines, np.flatnonzero(ids == line_break).tolist(), strict=True):
-                    yield word, data[4 * start : 4 * end]
-                    start = end + 1
-        for piece, x in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
-            yield piece, np.array(x.ids, "<u4").tobytes()
-
-
-@lru_cache(maxsize=2)
+        for low in range(0, len(lines), LINES):
+            text = "\n".join([*(pieces[i] for i in lines[low : low + LINES]), ""])
+            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(found == line_break)
+            ids.append(np.delete(found, ends))
+            counts.append(np.diff(ends, prepend=-1) - 1)
+        encoded = self.tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
+        own = [x.ids for x in encoded]
+        ids.append(np.fromiter(chain.from_iterable(own), np.uint32))
+        counts.append(np.array([len(x) for x in own], np.int64))
+        count, at = np.zeros((2, len(pieces)), np.int64)
+        order = np.array(lines + others)
+        count[order] = np.concatenate(counts)
+        at[order] = np.cumsum(count[order]) - count[order]
+        return np.concatenate(ids), at, count
+
+
 def piece_tokenizer(path: str, keeps_space: bool) -> PieceTokenizer:
     """The worker process's tokenizer, which keeps its memory from task to task."""
-    return PieceTokenizer(path, keeps_space)
+    return kept(PieceTokenizer, path, keeps_space)

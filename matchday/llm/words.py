@@ -21,10 +21,10 @@ WORD_BASE = 0xD1342543DE82EF95
 SLICE_BYTES = 2_000_000
 LOT_BYTES = 1 << 16
 
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+SEPARATOR = np.zeros(256, bool)
+SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 class Words(NamedTuple):
@@ -61,17 +61,40 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         at = stop
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, none of them null, and where each begins, with the end at last."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]], at - at[0]
+
+
+def hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:
+    """A hash of each of the adjoining stretches of bytes; bytes not ``counted`` may only end one."""
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        # Some stretches at a time, because each byte of them needs several numbers.
+        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + LOT_BYTES, "right")))
+        low, high = starts[at], ends[stop - 1]
+        lengths = ends[at:stop] - starts[at:stop]
+        place = np.arange(low, high) - np.repeat(starts[at:stop], lengths)
+        value = data[low:high].astype(np.uint64) + np.uint64(1)
+        if counted is not None:
+            value *= counted[low:high]
+        value *= powers(BYTE_BASE, int(lengths.max()))[place]
+        hashes[at:stop] = np.add.reduceat(value, starts[at:stop] - low)
+        at = stop
+    return mix(hashes)
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Hashes of the words of every text; a null text has none. ``lower`` folds A to Z."""
-    texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
-    at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
-    at = at - at[0]
+    data, at = text_bytes(texts.fill_null(""))
     if not len(data):
         return Words(np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64))
     if lower:
-        data = _LOWER[data]
-    inside = ~_SEPARATOR[data]
+        data = LOWER[data]
+    inside = ~SEPARATOR[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = at[:-1][np.diff(at) > 0]
@@ -80,20 +103,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     first = np.searchsorted(starts, at).astype(np.int64)
     if not len(starts):
         return Words(first, np.zeros(0, np.uint64))
-    ends = np.append(starts[1:], len(data))
-    hashes = np.empty(len(starts), np.uint64)
-    at = 0
-    while at < len(starts):
-        # Some words at a time, because each byte of them needs several numbers.
-        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + LOT_BYTES, "right")))
-        low, high = starts[at], ends[stop - 1]
-        lengths = ends[at:stop] - starts[at:stop]
-        place = np.arange(low, high) - np.repeat(starts[at:stop], lengths)
-        value = (data[low:high].astype(np.uint64) + np.uint64(1)) * inside[low:high]
-        value *= powers(BYTE_BASE, int(lengths.max()))[place]
-        hashes[at:stop] = np.add.reduceat(value, starts[at:stop] - low)
-        at = stop
-    return Words(first, mix(hashes))
+    return Words(first, hash_stretches(data, starts, np.append(starts[1:], len(data)), inside))
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:

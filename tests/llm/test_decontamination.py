@@ -48,15 +48,16 @@ def test_passages_with_edits_within_the_budget_are_found(spark, items):
         rows.append((doc_id, before + passage + " end"))
         if edits <= budget:
             expected.add((doc_id, item_id))
-    rows += [(900, None), (901, ""), (902, items[0][1] + " and " + items[0][1]), (903, "clean " * 5000)]
+    rows += [(900, None), (901, ""), (902, items[0][1] + " and " + items[0][1]), (903, "cleaning " * 5000),
+             (904, "Now: Extra\nminute!")]
     documents = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, item_id int")
-    benchmark = spark.createDataFrame([*items, items[3], (77, None), (78, "clean"), (79, "")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*items, items[3], (77, None), (78, "clean"), (79, ""), (80, "extra minute")], "item_id long, text string")
     found = d.find_passages(documents, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found if r.doc_id < 900} == expected
     assert sorted((r.start, r.end, r.edits) for r in found if r.doc_id > 899) == [
-        (0, len(items[0][1]), 0), (len(items[0][1]) + 5, 2 * len(items[0][1]) + 5, 0)]
+        (0, len(items[0][1]), 0), (5, 17, 0), (len(items[0][1]) + 5, 2 * len(items[0][1]) + 5, 0)]
     kept = {r.doc_id for r in d.keep_clean(documents, benchmark).collect()}
-    assert kept == {r[0] for r in rows} - {x for x, _ in expected} - {902}
+    assert kept == {r[0] for r in rows} - {x for x, _ in expected} - {902, 904}
 
 
 def test_blocks_of_a_large_benchmark_find_the_same(spark, items, monkeypatch):

@@ -7,24 +7,29 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from matchday.llm import packing
 from matchday.llm.tokens import PieceTokenizer
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", " ", "a  b", "\n\n x\t\ty \n", "don't WE'LL 12345 x=3;", "é\x85ñ \xa0\xa0z  a　b", "\x1c a\x1fb\x1d c",
-       "<|endoftext|> <|startoftext|>a", "é ́x İI ǅ", "emoji 👩‍👩‍👧 ok", "x" * 3000, "  trailing  "]
+       "<|endoftext|>a", "<|ENDOFTEXT|> <|startoftext|>a", "Well,we. x.y .5,a", "é ́x İI ǅ", "emoji 👩‍👩‍👧 ok", "x" * 3000, "  trailing  "]
 
 
+@pytest.mark.parametrize("remembered", [50, 10**6])
 @pytest.mark.parametrize("name, keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_ids_equal_those_of_the_whole_text(name, keeps_space, monkeypatch):
-    monkeypatch.setattr("matchday.llm.tokens.REMEMBERED", 50)
+def test_ids_equal_those_of_the_whole_text(name, keeps_space, remembered, monkeypatch):
+    monkeypatch.setattr("matchday.llm.tokens.REMEMBERED", remembered)
     pick = random.Random(2)
     texts = ODD + ["".join(pick.choice("aB1 .\n\té'ß中 \x1c") for _ in range(60)) for _ in range(300)]
     own = PieceTokenizer(os.path.join(TOKENIZERS, name), keeps_space)
-    for text, ids in zip(texts, own.encode(texts), strict=True):
-        assert list(ids) == own.tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+    plain = Tokenizer.from_file(os.path.join(TOKENIZERS, name))
+    for some in (texts[:200], texts[200:], texts):
+        for text, ids in zip(some, own.encode(pa.array(some)), strict=True):
+            assert list(ids) == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
 def test_closest_fill_equals_search_of_all_counts():
@@ -48,7 +53,7 @@ def test_pieces_hold_every_id_once_without_padding(spark, monkeypatch):
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
     own = PieceTokenizer(path, True)
-    for (doc_id, _), ids in zip(rows, own.encode(texts)):
+    for (doc_id, _), ids in zip(rows, own.encode(pa.array(texts))):
         ids = np.append(ids, np.uint32(0)).astype("<u4")
         at = 0
         for r in sorted(pieces[doc_id], key=lambda r: r.start):

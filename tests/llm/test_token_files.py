@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchday.llm import token_files
@@ -35,7 +36,7 @@ def test_files_return_every_document_in_order(spark, scratch, monkeypatch):
     found = {r.doc_id: r for r in token_files.read_token_files(spark, f"{scratch}/files").collect()}
     start = 0
     rows.sort(key=lambda r: r[0])
-    for (doc_id, _, _), ids in zip(rows, PieceTokenizer(PATH, False).encode(t for _, t, _ in rows)):
+    for (doc_id, _, _), ids in zip(rows, PieceTokenizer(PATH, False).encode(pa.array([t for _, t, _ in rows]))):
         ids = np.append(ids, 2).astype("<u4")
         row = found.pop(doc_id)
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
