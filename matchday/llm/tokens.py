@@ -22,7 +22,7 @@ from matchday.llm.memory import kept
 from matchday.llm.words import LOWER, SEPARATOR, hash_stretches, text_bytes
 
 #: A piece and its ids take about 40 bytes.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 LINES = 2000
 WHOLE = r"<\||[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 

@@ -21,6 +21,15 @@ PAGES = [
     (f"<h1>Cup final</h1><div>{f'<p>{LONG}' * 9}</div><section><p>{LONG}</section>", "\n".join(["Cup final", *[LONG] * 10])),
     (f"<h1>Cup final</h1><article><p>{LONG}</article>", f"Cup final\n{LONG}"),
     (f"<article><header class='entry-header'><h1>Cup final</h1></header><p>{LONG}</article>", f"Cup final\n{LONG}"),
+    (f"<div class='wrapper has-sidebar'><article><p>{LONG}</article></div>", LONG),
+    (f"<div id='page' class='header-fixed'><article><p>{LONG}</article></div>", LONG),
+    (f"<form action='/'><nav>Menu</nav><article><p>{LONG}</article></form>", LONG),
+    (f"<div class='sidebar'><p>{LONG}<p>{LONG}</div><div class='sidebar'>{LONG}</div>", f"{LONG}\n{LONG}"),
+    (f"<div class='article-header'><h1>Cup final</h1></div><div><p>{LONG}</div>", f"Cup final\n{LONG}"),
+    (f"<article><p>{LONG}<section class='social-history'><p>{LONG}</section></article>", f"{LONG}\n{LONG}"),
+    (f"<div><ul>{'<li><a href=/a>Tables</a></li>' * 12}</ul></div><div>{f'<p>{LONG}' * 5}</div>", "\n".join([LONG] * 5)),
+    (f"<div>{f'<p>{LONG}' * 2}<p><a href=/b>The table after this match</a><p>{LONG}</div>", f"{LONG}\n{LONG}\nThe table after this match\n{LONG}"),
+    (f"<article><p>{LONG}</article><div id='comments'>{f'<p>{LONG}' * 9}</div>", LONG),
 ]
 
 
