@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm.linked_sets import linked_groups
+from matchday.llm.linked_sets import SCOPE_BITS, linked_groups
 from matchday.llm.words import mix
 from matchday.sources.tables import read_table
 
@@ -74,12 +74,14 @@ def band_of(size: int) -> int:
 def set_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """All keys under which a set is indexed."""
     size, found = len(shingles), [np.zeros(0, np.uint64)]
+    scope = np.uint64(SCOPE_BITS)
     for band in range(band_of(size) if size else -1, -1, -1):
         low, high, segments, spare = band_plan(band, percent)
         if size * percent > high * 100:
             break  # no partner is as small as this
         if low > high:
             continue  # no whole number lies in this band
+        first = len(found)
         salt = np.uint64(band + 1)
         # Sums of two halves stay exact in floating point and need no sorting.
         spread = mix(shingles + salt)
@@ -100,6 +102,7 @@ def set_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
                              + sums[1][at] - low_half[left].astype(np.uint64)))
         if empty >= spare + 2:
             found.append(mix(shingles[: segments - spare] ^ (salt << np.uint64(40))))
+        found[first:] = [own >> scope << scope | np.uint64(band) for own in found[first:]]
     return np.unique(np.concatenate(found))
 
 

@@ -32,7 +32,10 @@ from matchday.storage import new_work_path
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCUMENTS = 512
 
-#: From the sets of some documents to the index keys of each.
+#: From the sets of some documents to the index keys of each. The lowest SCOPE_BITS of a key tell
+#: its scope: only sets with a common key of the same scope need to be compared, so chance keys do
+#: not chain documents of all sizes together.
+SCOPE_BITS = 7
 KeysOf = Callable[[list[np.ndarray]], list[np.ndarray]]
 
 
@@ -187,7 +190,7 @@ def block_tasks(members: DataFrame, stored: Callable[[DataFrame, str], DataFrame
         F.when(~own, F.pmod(F.xxhash64("label"), "shared")).alias("shelf")), "groups")
     part = F.coalesce("shelf", F.pmod(F.xxhash64("doc_id"), "parts"))
     placed = stored(members.join(groups.drop("cluster"), "label").select(
-        "doc_id", "cluster", "owner", F.xxhash64("cluster", F.coalesce("owner", F.lit(-1)), part).alias("block")), "placed")
+        "doc_id", "cluster", "owner", F.xxhash64("cluster", "owner", part).alias("block")), "placed")
     blocks = placed.groupBy("cluster", "block").agg(F.max("owner").alias("owner"))
     other = blocks.select("cluster", F.col("block").alias("u"), F.col("owner").alias("other"))
     pairs = blocks.withColumnRenamed("block", "t").join(other, "cluster").where(
@@ -235,10 +238,12 @@ def linked_groups(documents: DataFrame, length: int, percent: int, keys_of: Keys
     above = links.select(F.col("a").alias("b"), F.col("b").alias("top"))
     labels = links.join(above, "b", "left").select(F.col("a").alias("doc_id"), F.coalesce("top", "b").alias("label"))
     labels = found.select("key", "doc_id").join(stored(labels, "labels"), "doc_id", "left")
-    labels = stored(labels.withColumn("label", F.coalesce("label", "doc_id")), "labelled")
+    labels = labels.withColumn("label", F.coalesce("label", "doc_id"))
     open_keys = labels.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    left = stored(labels.join(stored(open_keys.select("key", "low"), "open-keys"), "key"), "left")
-    clusters = connected_groups(left.where("label > low").select(F.col("low").alias("a"), F.col("label").alias("b")).distinct())
+    scope = F.col("key").bitwiseAND(F.lit(2**SCOPE_BITS - 1)).alias("scope")
+    left = labels.join(stored(open_keys.select("key", "low"), "open-keys"), "key")
+    left = stored(left.select("doc_id", F.struct(scope, "label").alias("label"), F.struct(scope, F.col("low").alias("label")).alias("low")).distinct(), "left")
+    clusters = connected_groups(left.where("label != low").select(F.col("low").alias("a"), F.col("label").alias("b")).distinct())
     clusters = stored(clusters.select(F.col("team").alias("label"), F.col("group").alias("cluster")), "clusters")
     members = left.select("doc_id", "label").distinct().join(clusters, "label").join(firsts, "doc_id")
     tasks = block_tasks(stored(members, "members"), stored)

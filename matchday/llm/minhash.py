@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm.linked_sets import linked_groups
+from matchday.llm.linked_sets import SCOPE_BITS, linked_groups
 from matchday.llm.words import mix
 from matchday.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def band_keys(sets: list[np.ndarray], bands: int = BANDS, rows: int = ROWS) -> l
             for row in range(rows):
                 total = mix((total << np.uint64(1)) + total + found[:, :, row])
             for i, own in zip(some, total):
-                keys[i] = own
+                keys[i] = own >> np.uint64(SCOPE_BITS) << np.uint64(SCOPE_BITS)  # one scope for all
     return keys
 
 
