@@ -174,20 +174,11 @@ def title_counts(champions: DataFrame) -> DataFrame:
     )
 
 
-def season_summary(curated: DataFrame, champions: DataFrame) -> DataFrame:
-    """Per (Div, Season): distinct teams, matches, goals, draws and the champion."""
-    matches = curated.groupBy("Div", "Season").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.sum(F.col("FTHG") + F.col("FTAG")).alias("goals"),
-        F.count_if(F.col("FTR") == "D").alias("draws"),
-    )
-    teams = (
-        team_matches(curated).select("Div", "Season", "Team").distinct()
-        .groupBy("Div", "Season").agg(F.count(F.lit(1)).alias("teams"))
-    )
-    champs = champions.select("Div", "Season", F.col("Team").alias("champion"))
-    return (
-        matches.join(teams, ["Div", "Season"])
-        .join(champs, ["Div", "Season"], "left")
-        .select("Div", "Season", "teams", "matches", "goals", "draws", "champion")
+def season_summary(standings: DataFrame) -> DataFrame:
+    """Per (Div, Season): teams, matches, goals, draws and the champion, all from the season's
+    table. Each match counts for two teams there."""
+    halved = lambda c: F.expr(f"sum({c}) div 2")
+    return standings.groupBy("Div", "Season").agg(
+        F.count(F.lit(1)).alias("teams"), halved("Played").alias("matches"), F.sum("GoalsScored").alias("goals"),
+        halved("Tie").alias("draws"), F.max(F.when(F.col("TeamPosition") == 1, F.col("Team"))).alias("champion"),
     )

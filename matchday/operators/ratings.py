@@ -93,6 +93,7 @@ _STRENGTH_OUT = T.StructType([
     T.StructField("Season", T.IntegerType()),
     T.StructField("Team", T.StringType()),
     T.StructField("rating", T.DoubleType()),
+    T.StructField("matches", T.LongType()),
 ])
 
 
@@ -114,6 +115,8 @@ def _solve_season(entries: pd.DataFrame) -> pd.DataFrame:
         "Season": int(entries["Season"].iloc[0]),
         "Team": teams,
         "rating": ratings,
+        # Every match adds one to the diagonal of both its teams.
+        "matches": np.rint(lap.diagonal()).astype(np.int64),
     })
 
 
@@ -140,10 +143,4 @@ def strength_ratings(curated: DataFrame) -> DataFrame:
     summed = entries.groupBy("Div", "Season", "i", "j").agg(
         F.sum("v").alias("v"), F.sum("c").alias("c")
     )
-    ratings = summed.groupBy("Div", "Season").applyInPandas(_solve_season, _STRENGTH_OUT)
-    played = curated.select(
-        "Div", "Season", F.explode(F.array(h, a)).alias("Team")
-    ).groupBy("Div", "Season", "Team").agg(F.count(F.lit(1)).alias("matches"))
-    return ratings.join(played, ["Div", "Season", "Team"]).select(
-        "Div", "Season", "Team", "rating", "matches"
-    )
+    return summed.groupBy("Div", "Season").applyInPandas(_solve_season, _STRENGTH_OUT)

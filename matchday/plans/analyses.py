@@ -96,9 +96,7 @@ def title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Teams, matches, goals, draws and champion per division season."""
-    cur = curated(spark, tables_dir)
-    champs = league_tables.division_champions(league_tables.division_standings(cur))
-    return league_tables.season_summary(cur, champs)
+    return league_tables.season_summary(_standings(spark, tables_dir))
 
 
 def clean_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:

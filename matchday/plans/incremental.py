@@ -1,5 +1,5 @@
 """Stored tables that are kept current instead of rebuilt: season refresh, restartable
-season runs and the curated match store.
+season runs and the curated matches of stored loads.
 
 All three record their progress in small marker tables next to the data, so a job that
 stops part way can be started again: finished work is skipped and unfinished work is
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday.functions.dates import utc_date
-from matchday.operators import cleaning, ranking, teams
+from matchday.operators import cleaning, ranking
 from matchday.plans import standings as st
-from matchday.schema import FEED_COLUMNS, MATCH_CSV_SCHEMA, STANDINGS_COLUMNS
+from matchday.schema import FEED_COLUMNS, FEED_SCHEMA, MATCH_CSV_SCHEMA, STANDINGS_COLUMNS
 from matchday.sources import parquet_store
 from matchday.sources.tables import read_aliases, read_divisions, read_feed, table_path
 from matchday.storage import new_work_path
@@ -161,171 +161,55 @@ def standings_run_with_restart(spark: SparkSession, tables_dir: str) -> DataFram
     return parquet_store.read_standings(spark, f"{out}/standings").select(*STANDINGS_COLUMNS)
 
 
-# ---- curated match store ---------------------------------------------------------
+# ---- curated matches from stored loads --------------------------------------------
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(conf).exists(hpath))
+def store_loads(rows: DataFrame, path: str, load: F.Column) -> None:
+    """Store feed rows with one partition for each load. A load that is stored again replaces
+    itself, so applying it twice, or after a stop half-way, changes nothing."""
+    loads = rows.select(*FEED_COLUMNS, load.alias("load"))
+    parquet_store.write_partitioned(loads, path, ("load",), replace="partitions", spread="keys")
 
 
-class CuratedStore:
-    """The latest delivery of every match plus the name counts the canonical team names
-    are derived from, kept current by merging loads.
+def curated_from_loads(spark: SparkSession, path: str, divisions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The curated matches of all stored loads: the newest delivery of each match counts,
+    whatever the order in which loads were stored."""
+    schema = T.StructType([*FEED_SCHEMA.fields, T.StructField("load", T.StringType())])
+    return cleaning.curate(spark.read.schema(schema).parquet(path).select(*FEED_COLUMNS), divisions, aliases)
 
-    The live table ``latest`` is partitioned by block of Match_ID (``Match_ID div
-    block_size``). A merge rewrites only the blocks its rows touch: those blocks are
-    read (a semi join on the partition column prunes the rest), merged with the new rows
-    and staged as a complete table under ``staging/v=<n>``; the staged blocks then
-    replace the live ones with a dynamic partition overwrite, and ``_applied/v=<n>``
-    records the commit with the last load day it covers. Name counts go to
-    ``names/v=<n>`` and count only once their version is committed.
 
-    A run that stops before the staged table is complete leaves the live table as it
-    was. A run that stops while replacing blocks is finished by the next merge, which
-    first re-applies any complete staged version that has no commit record. Merging
-    keeps, per Match_ID, the delivery with the largest loaded_at (invalid ones included,
-    so a newer invalid delivery keeps removing the match): re-applying a load changes
-    nothing and loads merge in any grouping.
-    """
+def last_day_applied(spark: SparkSession, root: str) -> dt.date | None:
+    """The last day of loads that a finished run has stored below ``root``."""
+    marks = _read_or_none(spark, f"{root}/applied")
+    return None if marks is None else marks.agg(F.max("day")).first()[0]
 
-    _MARK = T.StructType([
-        T.StructField("version", T.LongType()),
-        T.StructField("through", T.DateType()),
-    ])
-
-    def __init__(self, spark: SparkSession, root: str, block_size: int = 100_000):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.block_size = block_size
-
-    @property
-    def live_path(self) -> str:
-        return f"{self.root}/latest"
-
-    def last_commit(self) -> tuple[int | None, dt.date | None]:
-        """(version, last load day covered) of the newest committed version."""
-        marks = _read_or_none(self.spark, f"{self.root}/_applied", self._MARK)
-        if marks is None:
-            return None, None
-        row = marks.agg(F.max("version").alias("v"), F.max("through").alias("t")).collect()[0]
-        return row.v, row.t
-
-    def _live(self) -> DataFrame | None:
-        live = _read_or_none(self.spark, self.live_path)
-        return None if live is None else live.select(*FEED_COLUMNS, "block")
-
-    def snapshot(self) -> DataFrame | None:
-        """The committed latest delivery of every match (14 feed columns)."""
-        live = self._live()
-        return None if live is None else live.select(*FEED_COLUMNS)
-
-    def _commit(self, version: int) -> None:
-        """Replace the live blocks with a complete staged version and record it."""
-        staged = self.spark.read.parquet(f"{self.root}/staging/v={version}")
-        parquet_store.write_partitioned(staged, self.live_path, ("block",), replace="partitions")
-        pending = self.spark.read.schema(self._MARK).parquet(f"{self.root}/pending/v={version}")
-        pending.write.mode("overwrite").parquet(f"{self.root}/_applied/v={version}")
-
-    def _finish_staged(self, last: int | None) -> bool:
-        version = 0 if last is None else last + 1
-        if _exists(self.spark, f"{self.root}/staging/v={version}/_SUCCESS"):
-            self._commit(version)
-            return True
-        return False
-
-    def recover(self) -> None:
-        """Finish a merge that stopped after staging its blocks."""
-        self._finish_staged(self.last_commit()[0])
-
-    def merge(self, rows: DataFrame, name_part: F.Column, through: dt.date | None = None,
-              commit: bool = True) -> int:
-        """Merge feed ``rows`` (14 columns) as a new version; ``name_part`` labels the
-        load each row's name counts belong to (whole loads only). ``commit=False`` stops
-        after staging, as an interrupted run would. Returns the version."""
-        last, last_through = self.last_commit()
-        if self._finish_staged(last):
-            last, last_through = self.last_commit()
-        version = 0 if last is None else last + 1
-        block = F.floor(F.col("Match_ID") / F.lit(self.block_size))
-        new_rows = rows.select(*FEED_COLUMNS).withColumn("block", block)
-        counts = (
-            rows.select(
-                name_part.alias("part"),
-                F.explode(F.array("HomeTeam", "AwayTeam")).alias("raw_name"),
-            )
-            .where(F.col("raw_name").isNotNull())
-            .groupBy("part", "raw_name")
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-        )
-        counts.write.mode("overwrite").parquet(f"{self.root}/names/v={version}")
-        covered = max([d for d in (through, last_through) if d is not None], default=None)
-        self.spark.createDataFrame([(version, covered)], self._MARK).write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/pending/v={version}")
-        live = self._live()
-        merged = new_rows
-        if live is not None:
-            touched = new_rows.select("block").distinct()
-            merged = live.join(touched, "block", "left_semi").select(*FEED_COLUMNS, "block")
-            merged = merged.unionByName(new_rows)
-        cleaning.latest_versions(merged).write.mode("overwrite").parquet(
-            f"{self.root}/staging/v={version}"
-        )
-        if commit:
-            self._commit(version)
-        return version
-
-    def curated(self, divisions: DataFrame, aliases: DataFrame) -> DataFrame:
-        """The curated match table of the committed state."""
-        snap = self.snapshot()
-        if snap is None:
-            raise ValueError(f"no committed version under {self.root}")
-        version, _ = self.last_commit()
-        counts = (
-            self.spark.read.parquet(f"{self.root}/names")
-            .where(F.col("v") <= version)
-            .dropDuplicates(["part", "raw_name"])
-            .select("raw_name", "occurrences")
-        )
-        mapping = teams.mapping_from_occurrences(counts, aliases).checkpoint()
-        return cleaning.curate_latest(snap, divisions, mapping)
-
-
-def apply_daily_loads(
-    store: CuratedStore, feed: DataFrame, through: dt.date, since: dt.date | None = None
-) -> int:
-    """Merge the daily loads (UTC day of loaded_at) after the last day the store covers
-    (or from ``since``) up to ``through`` as one version. Merging several days at once
-    gives the same state as applying them one by one. Returns the version."""
-    _, covered = store.last_commit()
-    day = utc_date("loaded_at")
-    start = since if since is not None else (
-        covered + dt.timedelta(days=1) if covered is not None else None
-    )
-    rows = feed.where(day <= F.lit(through))
-    if start is not None:
-        rows = rows.where(day >= F.lit(start))
-    return store.merge(rows, F.date_format(day, "'d'yyyyMMdd"), through)
 
+def apply_daily_loads(feed: DataFrame, root: str, through: dt.date, since: dt.date | None = None) -> None:
+    """Store the loads of each UTC day after the last one applied (or from ``since``) up to
+    ``through``, one partition a day, and record how far that is. The bounds are times of
+    loading, so the scan of the feed skips what is older."""
+    spark = feed.sparkSession
+    covered = last_day_applied(spark, root)
+    start = since or (covered + dt.timedelta(days=1) if covered else None)
+    midnight = lambda day: F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+    rows = feed.where(F.col("loaded_at") < midnight(through + dt.timedelta(days=1)))
+    if start:
+        rows = rows.where(F.col("loaded_at") >= midnight(start))
+    store_loads(rows, f"{root}/loads", F.date_format(utc_date("loaded_at"), "yyyy-MM-dd"))
+    spark.createDataFrame([(max(through, covered or through),)], "day date").write.mode("append").parquet(f"{root}/applied")
 
-def upsert_curated_matches(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
-    """Maintain a curated store from the feed in ``runs`` merges of consecutive whole
-    days of loads, then re-apply the first run's days to show that changes nothing;
-    returns the stored curated table."""
-    feed = read_feed(spark, tables_dir)
-    store = CuratedStore(spark, new_work_path(spark, "curated_store"))
-    bounds = feed.agg(
-        F.min(utc_date("loaded_at")).alias("lo"), F.max(utc_date("loaded_at")).alias("hi")
-    ).collect()[0]
-    if bounds.lo is None:
+
+def upsert_curated_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the curated matches from daily loads: a first run stops half-way through the
+    feed's days, a second goes on from there, and a day applied again changes nothing. Returns
+    the stored curated table."""
+    feed, root = read_feed(spark, tables_dir), new_work_path(spark, "curated_loads")
+    first, last = feed.agg(F.min(utc_date("loaded_at")), F.max(utc_date("loaded_at"))).first()
+    if first is None:
         raise ValueError("the feed is empty")
-    span = (bounds.hi - bounds.lo).days
-    cuts = [bounds.lo + dt.timedelta(days=span * k // runs) for k in range(1, runs)] + [bounds.hi]
-    for through in cuts:
-        apply_daily_loads(store, feed, through)
-    apply_daily_loads(store, feed, cuts[0], since=bounds.lo)
-    return store.curated(read_divisions(spark, tables_dir), read_aliases(spark, tables_dir))
+    apply_daily_loads(feed, root, first + (last - first) // 2)
+    apply_daily_loads(feed, root, last)
+    apply_daily_loads(feed, root, first, since=first)
+    matches = curated_from_loads(spark, f"{root}/loads", read_divisions(spark, tables_dir), read_aliases(spark, tables_dir))
+    parquet_store.write_table(matches, f"{root}/curated")
+    return spark.read.parquet(f"{root}/curated")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchday.functions import dates
 from matchday.operators import league_tables
-from matchday.plans.incremental import CuratedStore
+from matchday.plans.incremental import curated_from_loads, store_loads
 from matchday.schema import FEED_COLUMNS, FEED_SCHEMA
 
 
@@ -172,15 +172,13 @@ def run_live_standings(
     divisions: DataFrame,
     aliases: DataFrame,
 ) -> None:
-    """Merge every micro-batch into a curated store (newest delivery per match wins,
-    invalid newest deliveries remove the match) and rewrite the points tables of every
-    division after each batch."""
+    """Store every micro-batch as a load of its own (the newest delivery of a match wins, and an
+    invalid newest delivery removes it) and rewrite the points tables of every division."""
     spark = stream.sparkSession
-    store = CuratedStore(spark, store_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, F.lit(f"b{batch_id}"))
-        curated = store.curated(divisions, aliases)
+        store_loads(batch, store_root, F.lit(f"batch {batch_id}"))
+        curated = curated_from_loads(spark, store_root, divisions, aliases)
         table = league_tables.points_standings(league_tables.division_standings(curated))
         table.write.mode("overwrite").parquet(sink_dir)
 

@@ -71,19 +71,22 @@ def test_restart_completes_without_losing_or_doubling(spark, medium, scratch):
     )
 
 
-def test_store_in_daily_batches_equals_curated(spark, small, scratch):
+def test_daily_loads_equal_curated(spark, small, scratch):
     feed = read_feed(spark, small)
     divisions, aliases = read_divisions(spark, small), read_aliases(spark, small)
-    store = inc.CuratedStore(spark, scratch)
     days = sorted(r.d for r in feed.select(F.to_date("loaded_at").alias("d")).distinct().collect())
     for day in days[:3]:
-        inc.apply_daily_loads(store, feed, day)
-    inc.apply_daily_loads(store, feed, days[1], since=days[1])  # a batch applied twice
-    inc.apply_daily_loads(store, feed, days[len(days) // 2])
-    restarted = inc.CuratedStore(spark, scratch)  # a new job picks up where it stopped
-    inc.apply_daily_loads(restarted, feed, days[-1])
-    want = cleaning.curate(feed, divisions, aliases)
-    assert _rows(restarted.curated(divisions, aliases)) == _rows(want)
+        inc.apply_daily_loads(feed, scratch, day)
+    assert len([d for d in os.listdir(f"{scratch}/loads") if d.startswith("load=")]) == 3
+    inc.apply_daily_loads(feed, scratch, days[1], since=days[1])  # a day applied twice
+    assert inc.last_day_applied(spark, scratch) == days[2]
+    middle = days[len(days) // 2]
+    # A run that stopped after it had stored some days, before it recorded them.
+    rows = feed.where((F.to_date("loaded_at") > F.lit(days[2])) & (F.to_date("loaded_at") <= F.lit(middle)))
+    inc.store_loads(rows, f"{scratch}/loads", F.date_format("loaded_at", "yyyy-MM-dd"))
+    inc.apply_daily_loads(feed, scratch, days[-1])
+    found = inc.curated_from_loads(spark, f"{scratch}/loads", divisions, aliases)
+    assert _rows(found) == _rows(cleaning.curate(feed, divisions, aliases))
 
 
 def test_newer_invalid_delivery_removes_match(spark, small, scratch):
@@ -94,25 +97,10 @@ def test_newer_invalid_delivery_removes_match(spark, small, scratch):
     good = (900001, "D1", 2019, "2019-12-30", "Ash", "Birch", 1, 0, "H", None, None, None, "f1.csv", t1)
     worse = (900001, "D1", 2019, "2019-12-30", "Ash", "Birch", None, 0, "H", None, None, None, "f2_resend.csv", t2)
     feed = spark.createDataFrame([good, worse], FEED_SCHEMA)
-    store = inc.CuratedStore(spark, scratch)
-    inc.apply_daily_loads(store, feed, dt.date(2020, 1, 1))
-    assert store.curated(divisions, aliases).count() == 1
-    inc.apply_daily_loads(store, feed, dt.date(2020, 1, 5))
-    assert store.curated(divisions, aliases).count() == 0
-    inc.apply_daily_loads(store, feed, dt.date(2020, 1, 1), since=dt.date(2020, 1, 1))
-    assert store.curated(divisions, aliases).count() == 0
-
-
-def test_store_recovers_a_merge_stopped_after_staging(spark, small, scratch):
-    feed = read_feed(spark, small)
-    divisions, aliases = read_divisions(spark, small), read_aliases(spark, small)
-    days = sorted(r.d for r in feed.select(F.to_date("loaded_at").alias("d")).distinct().collect())
-    store = inc.CuratedStore(spark, scratch, block_size=50)
-    inc.apply_daily_loads(store, feed, days[len(days) // 3])
-    day = F.to_date("loaded_at")
-    middle = feed.where((day > F.lit(days[len(days) // 3])) & (day <= F.lit(days[2 * len(days) // 3])))
-    store.merge(middle, F.date_format(day, "'d'yyyyMMdd"), days[2 * len(days) // 3], commit=False)
-    assert store.last_commit()[1] == days[len(days) // 3]
-    restarted = inc.CuratedStore(spark, scratch, block_size=50)
-    inc.apply_daily_loads(restarted, feed, days[-1])
-    assert _rows(restarted.curated(divisions, aliases)) == _rows(cleaning.curate(feed, divisions, aliases))
+    count = lambda: inc.curated_from_loads(spark, f"{scratch}/loads", divisions, aliases).count()
+    inc.apply_daily_loads(feed, scratch, dt.date(2020, 1, 1))
+    assert count() == 1
+    inc.apply_daily_loads(feed, scratch, dt.date(2020, 1, 5))
+    assert count() == 0
+    inc.apply_daily_loads(feed, scratch, dt.date(2020, 1, 1), since=dt.date(2020, 1, 1))
+    assert count() == 0
