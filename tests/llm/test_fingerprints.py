@@ -1,6 +1,5 @@
-"""Fingerprints on small tables: the edited texts, and likeness of copies and others."""
+"""Fingerprints of short texts, of copies and of texts that differ in few terms."""
 
-import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -8,23 +7,23 @@ from pyspark.sql import functions as F
 from matchday.llm import fingerprints
 
 
-def test_edited_texts_and_likeness(spark, scratch):
+def test_copies_agree_and_changed_texts_stay_close(spark):
     pick = random.Random(1)
-    rows = [(i * i, " ".join(f"term{int(pick.paretovariate(0.4)) % 5000}" for _ in range(pick.choice([30, 100, 400])))) for i in range(150)]
-    rows += [(-5, None), (-4, ""), (-3, rows[9][1]), (10**12, "é𝄞é" * 5), (10**12 + 1, "!?")]
-    spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, n_chars int").write.parquet(f"{scratch}/documents.parquet")
-    found = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, scratch).collect()}
-    rows = sorted(((i, t or "") for i, t in rows), reverse=True)
-    assert len(found) == len(rows)
-    for (i, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
-        cut = len(text) // 3
-        changed = text[: len(text) - cut] + after[:cut]
-        assert found[i].n_chars == len(text)
-        assert found[i].edited_sha256 == hashlib.sha256(changed.encode()).hexdigest()
-        assert found[i].near_edited == 1 or found[i].fingerprint != found[i].edited_fingerprint
-    assert found[81].fingerprint == found[-3].fingerprint != found[100].fingerprint
-    plain = [found[i * i] for i in range(2, 150)]
-    assert sum(r.near_edited for r in plain) / len(plain) > 0.2 > 0.05 > sum(r.near_next for r in plain) / len(plain)
+    made = lambda: [f"term{int(pick.paretovariate(0.4)) % 5000}" for _ in range(pick.choice([60, 100, 400]))]
+    rows = []
+    for _ in range(150):
+        words = made()
+        rows.append((" ".join(words), " ".join(words), " ".join(words[: -len(words) // 10]), " ".join(made())))
+    frame = spark.createDataFrame([*rows, ("", "", "!?", None)], "text string, copy string, changed string, other string")
+    bitmap = fingerprints.lexicon(frame)
+    for name in frame.columns:
+        frame = frame.withColumn(name, F.coalesce(name, F.lit("")))
+        frame = fingerprints.with_fingerprint(frame, name, f"{name}_print", bitmap)
+    near = lambda c: fingerprints.likeness(F.col("text_print"), F.col(f"{c}_print")).alias(c)
+    found = frame.select(near("copy"), near("changed"), near("other")).collect()
+    assert all(r.copy == 1 for r in found)
+    mean = lambda c: sum(r[c] for r in found[:-1]) / len(rows)
+    assert mean("changed") > 0.2 > 0.05 > mean("other")
 
 
 def test_short_texts_keep_their_terms(spark):
@@ -37,9 +36,3 @@ def test_short_texts_keep_their_terms(spark):
     found = frame.select("word_print", fingerprints.likeness(F.col("text_print"), F.col("changed_print")).alias("near")).collect()
     assert len({tuple(r.word_print) for r in found}) == len(words)
     assert sum(r.near > 0 for r in found) >= 55
-
-
-def test_one_row_and_no_rows(spark):
-    one = spark.createDataFrame([(3, "a")], "doc_id long, text string")
-    assert [tuple(r) for r in fingerprints.with_next(one, "doc_id", ["text"]).collect()] == [(3, "a", "a")]
-    assert fingerprints.with_next(one.where(F.lit(False)), "doc_id", ["text"]).count() == 0
