@@ -1,22 +1,22 @@
 """Language of texts by cross-parsing with labelled text.
 
-For every language, a suffix automaton holds all substrings of some of its text. A new text is
-parsed from left to right into phrases, each the longest run of characters that the automaton
-knows. Few phrases mean that the text is made of what the language is made of. Their number,
-times the bits that it takes to name a place in the language's text, is the text's length in
-that language, and the shortest wins; ties go to the first name.
-
-Phrases end at the borders of words, so every distinct word is parsed once for each language
-and then counted. Only letters, in lower case, are read. A text without letters, or a null
-one, is undetermined, and so is every text if nothing was learned. Copies of a text teach no
-more than one.
+For every language, a suffix automaton holds all substrings of a stretch of its running text. A
+new text is parsed from left to right into phrases, each the longest run of characters that the
+automaton knows, across the borders of words. Few phrases mean that the text is made of what the
+language is made of. Their number, times the bits that it takes to name a place in the
+language's text, is the text's length in that language, and the shortest wins; ties go to the
+first name.
+
+Only letters, in lower case, are read, with one blank between words. A text without letters, or
+a null one, is undetermined, and so is every text if nothing was learned. Copies of a text teach
+no more than one. Repeated rows are predicted alike, and each is returned.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,15 +27,14 @@ from matchday.llm.memory import kept
 from matchday.sources.tables import read_table
 
 UNDETERMINED = "und"
-#: Different texts expected in the training sample of each language, and the words kept of them.
+#: Different texts expected in the training sample of each language, and the characters of
+#: running text kept of them, shared out among the texts.
 TRAINING_DOCUMENTS = 150
-TRAINING_WORDS = 5000
+TRAINING_CHARACTERS = 40_000
 #: A text with more bits for each letter than this is in none of the languages.
 MOST_BITS = 12.0
 #: Shorter texts count as this long, since a few letters prove nothing.
 LEAST_LETTERS = 20
-REMEMBERED = 300_000
-LONGEST_REMEMBERED = 40
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -56,85 +55,96 @@ class SuffixAutomaton:
     """The smallest automaton that accepts exactly the substrings of a text."""
 
     def __init__(self, text: str):
-        self.next: list[dict[str, int]] = [{}]
+        after: list[dict[str, int]] = [{}]
         self.bits = math.log2(len(text) + 1)
         link, length, last = [-1], [0], 0
         for c in text:
             state = len(length)
             length.append(length[last] + 1)
-            self.next.append({})
+            after.append({})
             link.append(0)
             p = last
-            while p >= 0 and c not in self.next[p]:
-                self.next[p][c] = state
+            while p >= 0 and c not in after[p]:
+                after[p][c] = state
                 p = link[p]
             if p >= 0:
-                q = self.next[p][c]
+                q = after[p][c]
                 if length[q] == length[p] + 1:
                     link[state] = q
                 else:
                     copy = len(length)
                     length.append(length[p] + 1)
-                    self.next.append(dict(self.next[q]))
+                    after.append(dict(after[q]))
                     link.append(link[q])
-                    while p >= 0 and self.next[p].get(c) == q:
-                        self.next[p][c] = copy
+                    while p >= 0 and after[p].get(c) == q:
+                        after[p][c] = copy
                         p = link[p]
                     link[q] = link[state] = copy
             last = state
+        # States lead straight to each other, which saves a look-up for each character.
+        states: list[dict[str, dict]] = [{} for _ in after]
+        for state, steps in zip(states, after):
+            state.update((c, states[i]) for c, i in steps.items())
+        self.start = states[0]
 
     def phrases(self, text: str) -> int:
         """Into how many longest matches the text falls; an unknown character is one."""
-        count, state, known = 1, 0, self.next
+        start = self.start
+        count, state = 1, start
         for c in text:
-            after = known[state].get(c)
+            after = state.get(c)
             if after is None:
-                count += state != 0
-                after = known[0].get(c, 0)
-                count += after == 0
+                count += state is not start
+                after = start.get(c)
+                if after is None:
+                    count += 1
+                    after = start
             state = after
-        return count - (state == 0)
+        return count - (state is start)
 
 
 class Parser:
-    """Predicts languages, and keeps the parses of the words that it has met."""
+    """Predicts the languages of texts."""
 
     def __init__(self, model: Model):
         self.names = [name for name, _ in model]
         self.automata = [SuffixAutomaton(text) for _, text in model]
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def _parse(self, word: str) -> tuple[int, ...]:
-        found = tuple(a.phrases(f" {word} ") for a in self.automata)
-        if len(self.known) < REMEMBERED and len(word) <= LONGEST_REMEMBERED:
-            self.known[word] = found
-        return found
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """The language, by how much it is shorter than the next one (0 to 1), and its bits
         for each letter."""
-        words = Counter(words_of(text or ""))
+        words = words_of(text or "")
         if not words or not self.names:
             return UNDETERMINED, 0.0, 0.0
-        totals = [0] * len(self.names)
-        known = self.known
-        for word, n in words.items():
-            for i, phrases in enumerate(known.get(word) or self._parse(word)):
-                totals[i] += n * phrases
-        bits = [n * a.bits for n, a in zip(totals, self.automata)]
+        running = f" {' '.join(words)} "
+        bits = [a.phrases(running) * a.bits for a in self.automata]
         order = sorted(range(len(bits)), key=lambda i: (bits[i], self.names[i]))
         lead = 1 - bits[order[0]] / bits[order[1]] if len(order) > 1 else 1.0
-        letters = sum(len(word) * n for word, n in words.items())
+        letters = len(running) - len(words) - 1
         return self.names[order[0]], lead, bits[order[0]] / max(letters, LEAST_LETTERS)
 
 
 def parser(model: Model) -> Parser:
-    """The worker process's parser, which keeps its memory from task to task."""
+    """The worker process's parser, built once for many tasks."""
     return kept(Parser, model)
 
 
+def stretch(text: str, size: int) -> str:
+    """About ``size`` characters of running words, from a place that the text decides and round
+    to its beginning; all words if there are fewer."""
+    words = words_of(text)
+    at = zlib.crc32(text.encode()) % max(len(words), 1)
+    chosen: list[str] = []
+    for word in words[at:] + words[:at]:
+        if size <= 0:
+            break
+        chosen.append(word)
+        size -= len(word) + 1
+    return " ".join(chosen)
+
+
 def learn_languages(labelled: DataFrame) -> Model:
-    """Each language's name and the commonest words of a sample of its texts.
+    """Each language's name and running text from a sample of its documents.
 
     ``labelled`` has text and lang. The sample is drawn by a hash of the text, with a rate for
     each language that makes its expected number of different texts ``TRAINING_DOCUMENTS``.
@@ -147,11 +157,11 @@ def learn_languages(labelled: DataFrame) -> Model:
     for lang, n in counts.items():
         rate = F.when(F.col("lang") == lang, TRAINING_DOCUMENTS / n).otherwise(rate)
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    words: dict[str, Counter] = {lang: Counter() for lang in counts}
+    found: dict[str, list[str]] = {lang: [] for lang in counts}
     for lang, text in labelled.where(drawn < rate).dropDuplicates(["lang", "key"]).select("lang", "text").toLocalIterator():
-        words[lang].update(set(words_of(text)))
-    chosen = {lang: sorted(found, key=lambda w: (-found[w], w))[:TRAINING_WORDS] for lang, found in words.items()}
-    return tuple((lang, f" {' '.join(chosen[lang])} ") for lang in sorted(chosen) if chosen[lang])
+        found[lang].append(stretch(text, math.ceil(TRAINING_CHARACTERS / min(counts[lang], TRAINING_DOCUMENTS))))
+    running = {lang: " ".join(filter(None, sorted(parts))) for lang, parts in found.items()}
+    return tuple((lang, f" {running[lang]} ") for lang in sorted(running) if running[lang])
 
 
 def predict_languages(documents: DataFrame, model: Model) -> DataFrame:

@@ -1,5 +1,6 @@
 """Cross-parsing: the automaton against a search of substrings, and held-out accuracy."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def test_odd_rows(spark):
     model = language.learn_languages(frame.where("score = 1"))
     assert {r.doc_id: r.lang_pred for r in language.predict_languages(frame, model).collect() if r.doc_id < 6} == {
         1: "en", 2: "de", 3: "und", 4: "und", 5: "en"}
-    assert [r.doc_id for r in language.keep_known_languages(frame, model, most_bits=6).collect()] == [1, 2, 5]
+    assert [r.doc_id for r in language.keep_known_languages(frame, model, most_bits=5).collect()] == [1, 2, 5]
     empty = frame.where("1 = 0")
     assert language.learn_languages(empty) == () and language.predict_languages(empty, ()).count() == 0
     assert {r.lang_pred for r in language.predict_languages(frame, ()).collect()} == {"und"}
@@ -54,7 +55,23 @@ def test_copies_do_not_hide_a_language(spark):
     hot = [f"die mannschaft gewann {i}" for i in range(20)]
     rows = [(t, "de") for t in hot for _ in range(3000)] + [("the home side won", "en")]
     model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
-    assert model == (("de", " die gewann mannschaft "), ("en", " home side the won "))
+    learned = dict(model)
+    assert sorted(learned) == ["de", "en"]
+    assert sorted(learned["en"].split()) == ["home", "side", "the", "won"]
+    # Each of the twenty texts teaches once, however many copies it has.
+    assert learned["de"].count("mannschaft") == 20
+
+
+def test_prediction_equals_fewest_normalised_phrases():
+    """Against a plain parse of the whole text, across the borders of words."""
+    pick = random.Random(8)
+    running = lambda letters, n: " ".join("".join(pick.choice(letters) for _ in range(pick.randrange(1, 6))) for _ in range(n))
+    model = (("a", f" {running('abcde', 60)} "), ("b", f" {running('cdefg', 90)} "))
+    parser = language.Parser(model)
+    for _ in range(60):
+        text = running(pick.choice(["abcde", "cdefg", "abcdefgh"]), pick.randrange(1, 15))
+        bits = {name: phrases(known, f" {text} ") * math.log2(len(known) + 1) for name, known in model}
+        assert parser.predict(text)[0] == min(bits, key=lambda name: (bits[name], name))
 
 
 def test_all_documents_stay_without_labels(spark):
