@@ -14,17 +14,17 @@ def team_form(curated: DataFrame, last: int = 5) -> DataFrame:
     matches, oldest first, and how many matches it played before. A team's matches run
     across divisions in order of match date then Match_ID.
 
-    The work is partitioned by (team, calendar year of the match), not by team alone, so
-    a club with a very long history is spread over many tasks. Each year block carries in
-    what it needs from the blocks before it through a small per-block table: the number
-    of earlier matches and the results of the last ``last`` of them.
+    The work is partitioned by (team, calendar month of the match), not by team alone, so
+    a block holds a few matches however long a club's history is. Each month carries in what
+    it needs from the months before it through a small table of blocks: the number of earlier
+    matches and the results of the last ``last`` of them.
     """
     # The team rows feed both the per-match windows and the per-block carry table;
     # checkpointing them computes the curated matches once.
     checkpoint_dir(curated.sparkSession)
     rows = team_matches(curated).select(
         "Match_ID", "side", "Team", "match_date", "result",
-        F.year("match_date").alias("_blk"),
+        F.trunc("match_date", "month").alias("_blk"),
     ).checkpoint()
     block = ["Team", "_blk"]
     in_block = Window.partitionBy(*block).orderBy("match_date", "Match_ID")
@@ -46,11 +46,14 @@ def team_form(curated: DataFrame, last: int = 5) -> DataFrame:
             ).alias("_tail"),
         )
     )
-    earlier = Window.partitionBy("Team").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    by_month = Window.partitionBy("Team").orderBy("_blk")
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    # Every block has a match, so as many blocks hold all results that can count.
+    nearest = by_month.rowsBetween(-last, -1)
     carry = tails.select(
         *block,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        F.array_join(F.collect_list("_tail").over(earlier), "").alias("_carried"),
+        F.array_join(F.collect_list("_tail").over(nearest), "").alias("_carried"),
     )
     joined = ranked.join(carry, block)
     form = F.expr(f"right(concat(_carried, _inside), {last})")

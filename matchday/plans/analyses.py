@@ -189,7 +189,7 @@ def goal_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outcome_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Home win / draw / away win classifier on pre-match Elo and form, trained on the
+    """Home win / draw / away win classifier on earlier strength and form, trained on the
     seasons before 2020 and scored on 2020 onwards: accuracy and log loss per split,
     with the class-frequency forecast as a baseline."""
     features = models.match_features(curated(spark, tables_dir))

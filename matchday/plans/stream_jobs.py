@@ -38,16 +38,16 @@ def streaming_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and files landed per UTC day, maintained as the feed streams in."""
     sink, checkpoint = _paths(spark, "streaming_load_counts")
     stream = feed_jobs.feed_stream(spark, f"{tables_dir.rstrip('/')}/{FEED}")
-    feed_jobs.run_updates(feed_jobs.daily_load_counts(stream), sink, checkpoint)
-    return feed_jobs.latest_updates(spark, sink, ["window_start"])
+    feed_jobs.run_updates(feed_jobs.daily_file_loads(stream), sink, checkpoint)
+    return feed_jobs.daily_load_counts(spark, sink)
 
 
 def weekly_matches_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches per division and match week on match date, with a 60-day watermark."""
     sink, checkpoint = _paths(spark, "weekly_matches")
     stream = feed_jobs.feed_stream(spark, f"{tables_dir.rstrip('/')}/{FEED}")
-    feed_jobs.run_updates(feed_jobs.weekly_matches(stream), sink, checkpoint)
-    return feed_jobs.latest_updates(spark, sink, ["Div", "week_start"])
+    feed_jobs.run_updates(feed_jobs.weekly_deliveries(stream), sink, checkpoint)
+    return feed_jobs.weekly_matches(spark, sink)
 
 
 def streaming_standings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -90,27 +90,26 @@ def late_alerts(stream: DataFrame, threshold_days: int = 30, backfill_end: str =
 # ---- daily landing counts ----------------------------------------------------------
 
 
-def daily_load_counts(stream: DataFrame, close_after: str = "1 day") -> DataFrame:
-    """Tumbling one-day windows (UTC) on loaded_at: rows and distinct files per day.
+def daily_file_loads(stream: DataFrame, close_after: str = "1 day") -> DataFrame:
+    """Records landed per UTC day of loaded_at and source file.
 
     The watermark closes a day ``close_after`` past its end, after which its state is
-    dropped. The set of file names per day is the aggregation state for the distinct
-    count (streaming has no exact distinct aggregate); it is bounded by the files that
-    land in one day.
+    dropped. The state is one number for each day and file.
     """
     return (
         stream.withWatermark("loaded_at", close_after)
-        .groupBy(F.window("loaded_at", "1 day"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("source_file").alias("_files"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "rows",
-            F.size("_files").cast("bigint").alias("files"),
-        )
+        .groupBy(F.window("loaded_at", "1 day"), "source_file")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "source_file", "rows")
     )
 
 
+def daily_load_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Records and distinct files per UTC day, from the written ``daily_file_loads``."""
+    return latest_counts(spark, sink_dir, "rows").groupBy("window_start", "window_end").agg(
+        F.sum("rows").alias("rows"), F.count("source_file").alias("files"))
+
+
 def run_updates(stream: DataFrame, sink_dir: str, checkpoint: str) -> None:
     """Run an aggregating ``stream`` in update mode, writing each micro-batch's changed
     rows to ``sink_dir/batch=<id>`` (replaced if the batch runs again)."""
@@ -128,39 +127,39 @@ def run_updates(stream: DataFrame, sink_dir: str, checkpoint: str) -> None:
     _finish(query)
 
 
-def latest_updates(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
-    """The newest written value of every key from an update-mode sink."""
-    updates = spark.read.parquet(sink_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
+def latest_counts(spark: SparkSession, sink_dir: str, count: str) -> DataFrame:
+    """The newest value of ``count`` for every key from an update-mode sink. A count only
+    grows, so the newest is the largest, whatever batch wrote it."""
+    updates = spark.read.parquet(sink_dir).drop("batch")
+    return updates.groupBy(*[c for c in updates.columns if c != count]).agg(F.max(count).alias(count))
 
 
 # ---- event-time weekly counts -------------------------------------------------------
 
 
-def weekly_matches(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
-    """Distinct matches and delivered records per division and match week (7-day
-    windows on the parsed match date), dropping records whose match date is older than
-    the watermark allows. A re-sent match counts once in ``matches``; the set of match
-    ids per week is the state, bounded by the matches one division plays in a week."""
+def weekly_deliveries(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
+    """Delivered records per division, match week (7-day windows on the parsed match date)
+    and match, dropping records whose match date is older than the watermark allows. The
+    state is one number for each match of the weeks still open, so a re-sent match is known
+    without a list of all."""
     match_ts = F.to_timestamp(dates.match_date("Date"))
     return (
         stream.select("Div", "Match_ID", match_ts.alias("match_ts"))
         .where(F.col("match_ts").isNotNull())
         .withWatermark("match_ts", lateness)
-        .groupBy("Div", F.window("match_ts", "7 days"))
-        .agg(
-            F.collect_set("Match_ID").alias("_ids"),
-            F.count(F.lit(1)).alias("records"),
-        )
-        .select(
-            "Div", F.col("window.start").alias("week_start"),
-            F.col("window.end").alias("week_end"),
-            F.size("_ids").cast("bigint").alias("matches"), "records",
-        )
+        .groupBy("Div", F.window("match_ts", "7 days"), "Match_ID")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .select("Div", F.col("window.start").alias("week_start"), F.col("window.end").alias("week_end"), "Match_ID", "records")
     )
 
 
+def weekly_matches(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Distinct matches and delivered records per division and match week, from the written
+    ``weekly_deliveries``."""
+    return latest_counts(spark, sink_dir, "records").groupBy("Div", "week_start", "week_end").agg(
+        F.count("Match_ID").alias("matches"), F.sum("records").alias("records"))
+
+
 # ---- live points tables ------------------------------------------------------------
 
 

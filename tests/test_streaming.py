@@ -54,10 +54,10 @@ def test_late_alerts_and_daily_counts(spark, small, scratch, drops):
         stream = feed_jobs.feed_stream(spark, landing, max_files_per_trigger=1)
         feed_jobs.run_to_parquet(feed_jobs.late_alerts(stream), f"{scratch}/late", f"{scratch}/c1")
         stream = feed_jobs.feed_stream(spark, landing, max_files_per_trigger=2)
-        feed_jobs.run_updates(feed_jobs.daily_load_counts(stream), f"{scratch}/days", f"{scratch}/c2")
+        feed_jobs.run_updates(feed_jobs.daily_file_loads(stream), f"{scratch}/days", f"{scratch}/c2")
     feed = read_feed(spark, small)
     assert _rows(spark.read.parquet(f"{scratch}/late")) == _rows(cleaning.late_arrivals(feed))
-    days = feed_jobs.latest_updates(spark, f"{scratch}/days", ["window_start"])
+    days = feed_jobs.daily_load_counts(spark, f"{scratch}/days")
     got = _rows(days.select(F.to_date("window_start").alias("d"), "rows", "files"))
     want = _rows(cleaning.load_volume_by_day(feed).select("load_date", "rows", "files"))
     assert got == want
@@ -81,8 +81,8 @@ def test_weekly_counts_one_drop_equal_batch_windows(spark, small, scratch, drops
     landing = f"{scratch}/landing"
     _land(drops, landing, 4)
     stream = feed_jobs.feed_stream(spark, landing)
-    feed_jobs.run_updates(feed_jobs.weekly_matches(stream), f"{scratch}/weeks", f"{scratch}/c")
-    got = feed_jobs.latest_updates(spark, f"{scratch}/weeks", ["Div", "week_start"])
+    feed_jobs.run_updates(feed_jobs.weekly_deliveries(stream), f"{scratch}/weeks", f"{scratch}/c")
+    got = feed_jobs.weekly_matches(spark, f"{scratch}/weeks")
     from matchday.functions import dates
 
     feed = read_feed(spark, small).withColumn("ts", F.to_timestamp(dates.match_date("Date")))
@@ -101,8 +101,8 @@ def test_weekly_counts_drop_records_behind_the_watermark(spark, scratch, drops):
     for upto in (2, 4):
         _land(drops, landing, upto)
         stream = feed_jobs.feed_stream(spark, landing, max_files_per_trigger=1)
-        feed_jobs.run_updates(feed_jobs.weekly_matches(stream), f"{scratch}/weeks", f"{scratch}/c")
-    got = feed_jobs.latest_updates(spark, f"{scratch}/weeks", ["Div", "week_start"])
+        feed_jobs.run_updates(feed_jobs.weekly_deliveries(stream), f"{scratch}/weeks", f"{scratch}/c")
+    got = feed_jobs.weekly_matches(spark, f"{scratch}/weeks")
     landed = spark.read.parquet(landing)
     assert got.agg(F.sum("records")).collect()[0][0] < landed.where(F.col("Date").isNotNull()).count()
 
