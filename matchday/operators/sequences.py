@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.league_tables import DRAW, LOSS, WIN, team_matches
-from matchday.storage import checkpoint_dir
+from matchday.storage import checkpoint_dir, stored
 
 
 def team_form(curated: DataFrame, last: int = 5) -> DataFrame:
@@ -20,12 +20,11 @@ def team_form(curated: DataFrame, last: int = 5) -> DataFrame:
     matches and the results of the last ``last`` of them.
     """
     # The team rows feed both the per-match windows and the per-block carry table;
-    # checkpointing them computes the curated matches once.
-    checkpoint_dir(curated.sparkSession)
-    rows = team_matches(curated).select(
+    # storing them computes the curated matches once.
+    rows = stored(team_matches(curated).select(
         "Match_ID", "side", "Team", "match_date", "result",
         F.trunc("match_date", "month").alias("_blk"),
-    ).checkpoint()
+    ), "team-matches")
     block = ["Team", "_blk"]
     in_block = Window.partitionBy(*block).orderBy("match_date", "Match_ID")
     ranked = rows.select(
