@@ -164,11 +164,12 @@ def standings_run_with_restart(spark: SparkSession, tables_dir: str) -> DataFram
 # ---- curated matches from stored loads --------------------------------------------
 
 
-def store_loads(rows: DataFrame, path: str, load: F.Column) -> None:
-    """Store feed rows with one partition for each load. A load that is stored again replaces
+def store_loads(rows: DataFrame, path: str, load: F.Column, spread: str | None = "keys") -> None:
+    """Store feed rows with one partition for each load; rows of a single load can stay with
+    the tasks that read them (``spread`` None). A load that is stored again replaces
     itself, so applying it twice, or after a stop half-way, changes nothing."""
     loads = rows.select(*FEED_COLUMNS, load.alias("load"))
-    parquet_store.write_partitioned(loads, path, ("load",), replace="partitions", spread="keys")
+    parquet_store.write_partitioned(loads, path, ("load",), replace="partitions", spread=spread)
 
 
 def curated_from_loads(spark: SparkSession, path: str, divisions: DataFrame, aliases: DataFrame) -> DataFrame:

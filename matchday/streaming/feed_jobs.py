@@ -176,7 +176,7 @@ def run_live_standings(
     spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store_loads(batch, store_root, F.lit(f"batch {batch_id}"))
+        store_loads(batch, store_root, F.lit(f"batch {batch_id}"), spread=None)
         curated = curated_from_loads(spark, store_root, divisions, aliases)
         table = league_tables.points_standings(league_tables.division_standings(curated))
         table.write.mode("overwrite").parquet(sink_dir)
