@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday.operators.graph import connected_groups, team_edges
-from matchday.storage import checkpoint_dir
+from matchday.storage import stored
 
 # Elo parameters: starting rating, update factor K and the logistic scale.
 ELO_START = 1500.0
@@ -33,7 +33,7 @@ ELO_K = 20.0
 ELO_SCALE = 400.0
 
 _ELO_OUT = T.StructType([
-    T.StructField("team", T.StringType()),
+    T.StructField("number", T.LongType()),
     T.StructField("rating", T.DoubleType()),
     T.StructField("matches", T.LongType()),
     T.StructField("last_match_date", T.DateType()),
@@ -42,18 +42,17 @@ _ELO_OUT = T.StructType([
 
 def _elo_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replay the sorted matches of one partition and emit each team's final state."""
-    rating: dict[str, float] = {}
-    played: dict[str, int] = {}
-    last: dict[str, object] = {}
-    score_of = {"H": 1.0, "D": 0.5, "A": 0.0}
+    rating: dict[int, float] = {}
+    played: dict[int, int] = {}
+    last: dict[int, object] = {}
     for batch in batches:
-        for home, away, ftr, day in zip(
-            batch["HomeTeam"], batch["AwayTeam"], batch["FTR"], batch["match_date"]
+        for home, away, score, day in zip(
+            batch["home"], batch["away"], batch["score"], batch["match_date"]
         ):
             rh = rating.get(home, ELO_START)
             ra = rating.get(away, ELO_START)
             expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
-            delta = ELO_K * (score_of[ftr] - expected)
+            delta = ELO_K * (score - expected)
             rating[home] = rh + delta
             rating[away] = ra - delta
             for t in (home, away):
@@ -62,7 +61,7 @@ def _elo_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if rating:
         teams = list(rating)
         yield pd.DataFrame({
-            "team": teams,
+            "number": teams,
             "rating": [rating[t] for t in teams],
             "matches": [played[t] for t in teams],
             "last_match_date": [last[t] for t in teams],
@@ -74,18 +73,22 @@ def elo_ratings(curated: DataFrame, groups: DataFrame | None = None) -> DataFram
     order of match_date then Match_ID (all teams start at 1500, K = 20, no home bonus,
     one scale for every division). ``groups`` (team, group) may be passed when already
     computed."""
-    checkpoint_dir(curated.sparkSession)
-    # One compact row per match, kept in the checkpoint folder: both the team groups and
-    # the replay read it, so the curated matches are computed once.
-    compact = curated.select("Match_ID", "match_date", "HomeTeam", "AwayTeam", "FTR").checkpoint()
+    # One compact row per match, stored: both the team groups and the replay read it, so
+    # the curated matches are computed once.
+    compact = stored(curated.select("Match_ID", "match_date", "HomeTeam", "AwayTeam", "FTR"), "matches")
     if groups is None:
         groups = connected_groups(team_edges(compact))
-    group_of = groups.select(F.col("team").alias("HomeTeam"), F.col("group").alias("_group"))
-    matches = compact.join(group_of, "HomeTeam")
+    # Teams are numbers in the replay: a group's matches are sorted in one task, and names
+    # would take most of its memory. Storing the numbers fixes them.
+    numbers = stored(groups.select("team", "group", F.monotonically_increasing_id().alias("number")), "team-numbers")
+    home = numbers.select(F.col("team").alias("HomeTeam"), F.col("number").alias("home"), F.xxhash64("group").alias("_group"))
+    away = numbers.select(F.col("team").alias("AwayTeam"), F.col("number").alias("away"))
+    score = F.when(F.col("FTR") == "H", 1.0).when(F.col("FTR") == "D", 0.5).otherwise(0.0).alias("score")
+    matches = compact.join(home, "HomeTeam").join(away, "AwayTeam").select(
+        "_group", "match_date", "Match_ID", "home", "away", score)
     ordered = matches.repartition("_group").sortWithinPartitions("match_date", "Match_ID")
-    return ordered.select("HomeTeam", "AwayTeam", "FTR", "match_date").mapInPandas(
-        _elo_partition, _ELO_OUT
-    )
+    replayed = ordered.select("home", "away", "score", "match_date").mapInPandas(_elo_partition, _ELO_OUT)
+    return replayed.join(numbers, "number").select("team", "rating", "matches", "last_match_date")
 
 
 _STRENGTH_OUT = T.StructType([
