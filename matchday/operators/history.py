@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.operators.cleaning import OUTER_BLANKS, curated_form, rule_reasons
+from matchday.operators.cleaning import OUTER_BLANKS, curated_form, valid_records
 from matchday.operators.teams import mapping_from_occurrences, name_occurrences
 
 FIXTURE = ["Div", "Season", "match_date", "HomeTeam", "AwayTeam"]
@@ -29,7 +29,7 @@ def archive_team_names(archive: DataFrame, feed_names: DataFrame, aliases: DataF
 def curated_archive(archive: DataFrame, names: DataFrame, divisions: DataFrame) -> DataFrame:
     """The archive rows that pass the match rules, in the form of the curated matches."""
     rows = archive.withColumn("Date", F.col("Date").cast("string")).withColumn("loaded_at", F.lit(None).cast("timestamp"))
-    return curated_form(rule_reasons(rows, divisions).where(F.size("reasons") == 0), names)
+    return curated_form(valid_records(rows, divisions), names)
 
 
 def merged_history(feed: DataFrame, archive: DataFrame) -> DataFrame:
