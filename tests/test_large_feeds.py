@@ -48,3 +48,17 @@ def test_many_matches_of_a_pair_add_up_like_single_ones():
     counted = np.stack([x[:, 0] for x in title_odds.play_many(rng, 40_000, np.array([n]), home, away)])
     assert np.allclose(single.mean(1), counted.mean(1), atol=0.2)
     assert np.allclose(np.cov(single), np.cov(counted), atol=2.5)
+
+
+def test_points_decide_before_any_number_of_goals():
+    # The second team has one point less and a goal difference that no sum of powers would hold.
+    none = np.zeros(0)
+    first = title_odds.leaders(np.random.default_rng(1), 10, np.array([4.0, 3.0]), np.array([0.0, 1e7]), np.zeros(2),
+                               none.astype(int), none.astype(int), none.astype(int), none, none)
+    assert first.tolist() == [10, 0]
+
+
+def test_a_huge_rate_is_played_match_by_match():
+    first = title_odds.leaders(np.random.default_rng(1), 10, *np.zeros((3, 2)), np.array([0]), np.array([1]), np.array([20]),
+                               np.array([4e7]), np.array([1.0]))
+    assert first.tolist() == [10, 0]
