@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from matchday.llm.linked_sets import SCOPE_BITS, linked_groups
 from matchday.llm.words import mix
 from matchday.sources.tables import read_table
+from matchday.storage import stored
 
 BAND = 1.25
 
@@ -126,4 +127,5 @@ def keep_one_of_each(documents: DataFrame, length: int = 5, percent: int = 80) -
     Rows without a doc_id stay, and so do all rows of a doc_id that stays.
     """
     groups = similar_groups(documents, length, percent).where("component_id != doc_id").select("doc_id")
-    return documents.join(groups, "doc_id", "left_anti").select(documents.columns)
+    # Stored, so that Spark knows how few they are and need not shuffle the texts.
+    return documents.join(stored(groups, "near-copies"), "doc_id", "left_anti").select(documents.columns)

@@ -48,6 +48,13 @@ def words_of(text: str) -> list[str]:
     return "".join(c if c.isalpha() else " " for c in text.lower()).split()
 
 
+def running_words(text: str | None) -> tuple[str, int]:
+    """The words with one blank around each, and the number of their letters."""
+    words = words_of(text or "")
+    running = f" {' '.join(words)} "
+    return running, len(running) - len(words) - 1 if words else 0
+
+
 Model = tuple[tuple[str, str], ...]
 
 
@@ -113,16 +120,21 @@ class Parser:
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """The language, by how much it is shorter than the next one (0 to 1), and its bits
         for each letter."""
-        words = words_of(text or "")
-        if not words or not self.names:
+        running, letters = running_words(text)
+        if not letters or not self.names:
             return UNDETERMINED, 0.0, 0.0
-        running = f" {' '.join(words)} "
         bits = [a.phrases(running) * a.bits for a in self.automata]
         order = sorted(range(len(bits)), key=lambda i: (bits[i], self.names[i]))
         lead = 1 - bits[order[0]] / bits[order[1]] if len(order) > 1 else 1.0
-        letters = len(running) - len(words) - 1
         return self.names[order[0]], lead, bits[order[0]] / max(letters, LEAST_LETTERS)
 
+    def knows(self, text: str | None, most_bits: float) -> bool:
+        """Whether the predicted language has at most so many bits for each letter. It has the
+        fewest, so any language that keeps to them answers for it, and the rest need no parsing."""
+        running, letters = running_words(text)
+        return letters > 0 and any(
+            a.phrases(running) * a.bits / max(letters, LEAST_LETTERS) <= most_bits for a in self.automata)
+
 
 def parser(model: Model) -> Parser:
     """The worker process's parser, built once for many tasks."""
@@ -185,8 +197,8 @@ def keep_known_languages(documents: DataFrame, model: Model, most_bits: float =
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = map(parser(model).predict, batch["text"].to_pylist())
-            yield batch.filter(pa.array([lang != UNDETERMINED and bits <= most_bits for lang, _, bits in found], pa.bool_()))
+            known = parser(model).knows
+            yield batch.filter(pa.array([known(text, most_bits) for text in batch["text"].to_pylist()], pa.bool_()))
 
     return documents.mapInArrow(rows, documents.schema)
 

@@ -10,6 +10,10 @@ finds the groups from those keys, with exact comparisons only where they can cha
 3. A key whose members are now linked needs nothing more. The others are compared across the
    groups found so far, in blocks of bounded size, each pair of blocks as a task of its own.
 
+Before texts are sent to be compared, each set is known by how many shingles fall into each of a
+few cells. Where two sets differ by more in these counts than similar ones do, they cannot link.
+Only documents that still have a possible partner are compared in full.
+
 A null text, or one without words, has no shingles and links with nothing. With fewer words
 than a shingle has, the whole sequence is the only one. Every input row gives one row, also
 if a doc_id repeats. A null doc_id is left out. Columns other than doc_id and text are ignored.
@@ -22,7 +26,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.llm.words import mix, sequence_hashes, slices, split_words
@@ -31,6 +35,8 @@ from matchday.storage import new_work_path
 
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCUMENTS = 512
+#: Cells are named by the first eight bits of a shingle's hash.
+CELLS = 256
 
 #: From the sets of some documents to the index keys of each. The lowest SCOPE_BITS of a key tell
 #: its scope: only sets with a common key of the same scope need to be compared, so chance keys do
@@ -47,25 +53,74 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
         yield np.unique(sequence_hashes(own, min(length, max(len(own), 1))))
 
 
-def set_rows(documents: DataFrame, length: int, keys_of: KeysOf) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit hash of the set (set_a, set_b) and all its keys,
-    from one pass over the texts."""
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
+def cell_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles each cell has, up to 255."""
+    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8)
+
+
+def set_rows(documents: DataFrame, length: int) -> DataFrame:
+    """doc_id, n_shingles, a 128-bit hash of the set (set_a, set_b) and its cell counts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = list(shingle_sets(part["text"], length))
-                keys = keys_of(sets)
                 totals = [(len(s), int(np.bitwise_xor.reduce(mix(s))), int(s.sum())) if len(s) else (0, 0, 0) for s in sets]
-                count, a, b = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in zip(*totals))
+                columns = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in zip(*totals))
+                cells = pa.array([cell_counts(s).tobytes() for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *columns, cells], ["doc_id", "n_shingles", "set_a", "set_b", "cells"])
+
+    return documents.select("doc_id", "text").mapInArrow(
+        rows, "doc_id long, n_shingles long, set_a long, set_b long, cells binary")
+
+
+def key_rows(documents: DataFrame, length: int, keys_of: KeysOf) -> DataFrame:
+    """doc_id and all keys of its set."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                keys = keys_of(list(shingle_sets(part["text"], length)))
                 ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
                 flat = pa.array(np.concatenate(keys).astype(np.uint64).view(np.int64))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(ends, flat)], ["doc_id", "keys"])
+
+    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, keys array<long>")
+
+
+def may_link(sizes: np.ndarray, cells: np.ndarray, side: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to one of the other side, or to another one if there is one side.
+
+    Sets differ in at least as many shingles as their cell counts do.
+    """
+    a, b = np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max())
+    others, possible = cells[b], np.zeros(len(side), bool)
+    for i in a:
+        apart = np.abs(others - cells[i]).sum(axis=1)
+        near = (apart * (100 + percent) <= (100 - percent) * (sizes[b] + sizes[i])) & (b != i)
+        possible[i] |= near.any()
+        possible[b[near]] = True
+    return possible
+
+
+def possible_tasks(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``tasks`` whose documents may link with another one of their task."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (t, u), task in groupby(each, key=lambda row: row[:2]):
+            _, _, side, ids, sizes, cells = zip(*task)
+            counts = np.frombuffer(b"".join(cells), np.uint8).reshape(-1, CELLS).astype(np.int16)
+            possible = may_link(np.array(sizes), counts, np.array(side), percent)
+            # A repeated doc_id is named once; all its texts are compared.
+            kept = sorted({(side[i], ids[i]) for i in np.flatnonzero(possible)})
+            if kept:
+                side, ids = zip(*kept)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], count, a, b, pa.ListArray.from_arrays(ends, flat)],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+                    [pa.array(x, pa.int64()) for x in ([t] * len(ids), [u] * len(ids), ids, side)], ["t", "u", "doc_id", "side"])
 
-    return documents.select("doc_id", "text").mapInArrow(rows, schema)
+    placed = tasks.join(sets, "doc_id").repartition("t", "u").sortWithinPartitions("t", "u")
+    return placed.select("t", "u", "side", "doc_id", "n_shingles", "cells").mapInArrow(rows, "t long, u long, doc_id long, side long")
 
 
 def similar_to(leader: np.ndarray, sets: list[np.ndarray], percent: int) -> list[bool]:
@@ -218,22 +273,30 @@ def linked_groups(documents: DataFrame, length: int, percent: int, keys_of: Keys
 
     # Tables of one row per key are written before they are joined: Spark can then split a
     # hot key of the other side, or broadcast the table if its size on disk is small.
-    sets = stored(set_rows(documents, length, keys_of), "sets")
+    sets = stored(set_rows(documents, length), "sets")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = stored(sets.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first")), "classes")
     firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles")
 
-    keys = sets.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-    shared = stored(shared.where("b < last").select("key", "b"), "shared")
-    found = stored(keys.join(shared, "key"), "found")
+    def linked(tasks: DataFrame, name: str, with_leader: bool) -> DataFrame:
+        tasks = stored(possible_tasks(tasks, sets.select("doc_id", "n_shingles", "cells"), percent), f"{name}-tasks")
+        texts = documents.join(stored(tasks.select("doc_id").distinct(), f"{name}-documents"), "doc_id", "left_semi")
+        return stored(compared(tasks, texts, length, percent, with_leader), f"{name}-links")
+
+    # Keys take more room than texts. They are worked out anew instead of being stored, and pass
+    # one shuffle, after which only those of several documents are left.
+    copies = stored(sets.where("n_shingles > 0").join(firsts, "doc_id", "left_anti").select("doc_id"), "copies")
+    keys = key_rows(documents, length, keys_of).join(copies, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
+    of_key = Window.partitionBy("key")
+    keys = keys.select("key", "doc_id", F.min("doc_id").over(of_key).alias("b"), F.max("doc_id").over(of_key).alias("last"))
+    found = stored(keys.where("b < last").drop("last"), "found")
 
     leaders = found.where("doc_id > b").groupBy("doc_id", "b").count().groupBy("doc_id").agg(
         F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     leaders = stored(leaders, "leaders")
     shares = leaders.groupBy("b").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("parts"))
     tasks = leader_tasks(leaders, stored(shares, "shares"))
-    links = stored(compared(tasks, documents, length, percent, with_leader=True), "leader-links")
+    links = linked(tasks, "leader", with_leader=True)
 
     above = links.select(F.col("a").alias("b"), F.col("b").alias("top"))
     labels = links.join(above, "b", "left").select(F.col("a").alias("doc_id"), F.coalesce("top", "b").alias("label"))
@@ -246,8 +309,7 @@ def linked_groups(documents: DataFrame, length: int, percent: int, keys_of: Keys
     clusters = connected_groups(left.where("label != low").select(F.col("low").alias("a"), F.col("label").alias("b")).distinct())
     clusters = stored(clusters.select(F.col("team").alias("label"), F.col("group").alias("cluster")), "clusters")
     members = left.select("doc_id", "label").distinct().join(clusters, "label").join(firsts, "doc_id")
-    tasks = block_tasks(stored(members, "members"), stored)
-    more = stored(compared(tasks, documents, length, percent, with_leader=False), "block-links")
+    more = linked(block_tasks(stored(members, "members"), stored), "block", with_leader=False)
 
     groups = connected_groups(links.unionByName(more).distinct()).select(F.col("team").alias("first"), "group")
     reached = classes.join(groups, "first", "left").select(

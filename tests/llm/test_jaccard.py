@@ -70,6 +70,42 @@ def test_similar_sets_always_share_a_key(percent):
             assert len(np.intersect1d(jaccard.set_keys(x, percent), jaccard.set_keys(y, percent)))
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_cell_counts_never_part_similar_sets(percent):
+    pick = np.random.default_rng(percent)
+    for size in [1, 3, 9, 40, 300, 2000] * 10:
+        hashes = lambda n: pick.integers(0, 2**64, n, dtype=np.uint64)
+        x = np.unique(hashes(size))
+        gone = size * (100 - percent) // 100
+        sets = [x, np.unique(x[gone:]), np.unique(np.concatenate([x[gone // 2 :], hashes(gone // 2)])), hashes(size + 50)]
+        cells = np.array([linked_sets.cell_counts(s) for s in sets]).astype(np.int16)
+        sizes = np.array([len(s) for s in sets])
+        for i in (1, 2, 3):
+            same = len(np.intersect1d(x, sets[i]))
+            possible = linked_sets.may_link(sizes[[0, i]], cells[[0, i]], np.array([0, 1]), percent)
+            if 100 * same >= percent * (sizes[0] + sizes[i] - same):
+                assert possible.all()
+            elif i == 3:
+                assert not possible.any()
+
+
+def test_texts_without_a_possible_partner_are_not_compared(spark, monkeypatch):
+    pick, compared, sent = random.Random(3), linked_sets.compared, []
+    shared = " ".join(f"s{i}" for i in range(60))
+    other = lambda i: " ".join(f"d{i}x{pick.randrange(10**6)}" for _ in range(60))
+    rows = [(i, f"{shared} {other(i)}") for i in range(40)]
+    rows.append((40, rows[0][1] + " end"))
+
+    def counted(tasks, *rest):
+        sent.extend(r.doc_id for r in tasks.collect())
+        return compared(tasks, *rest)
+
+    monkeypatch.setattr(linked_sets, "compared", counted)
+    groups = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {**{i: i for i in range(40)}, 40: 0}
+    assert set(sent) == {0, 40}
+
+
 def test_empty_table(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

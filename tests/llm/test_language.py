@@ -72,6 +72,14 @@ def test_prediction_equals_fewest_normalised_phrases():
         text = running(pick.choice(["abcde", "cdefg", "abcdefgh"]), pick.randrange(1, 15))
         bits = {name: phrases(known, f" {text} ") * math.log2(len(known) + 1) for name, known in model}
         assert parser.predict(text)[0] == min(bits, key=lambda name: (bits[name], name))
+        for most in (2.0, 4.0, 6.0):
+            assert parser.knows(text, most) == (parser.predict(text)[2] <= most)
+
+
+def test_a_known_text_is_parsed_no_further():
+    parser = language.Parser((("a", " the home side won "), ("b", " die mannschaft gewann ")))
+    parser.automata[1].phrases = None
+    assert parser.knows("the home side won", 12.0) and not parser.knows("12 !?", 12.0)
 
 
 def test_all_documents_stay_without_labels(spark):
