@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from matchday.functions.dates import utc_date
 from matchday.operators import cleaning, ranking
 from matchday.plans import standings as st
-from matchday.schema import FEED_COLUMNS, FEED_SCHEMA, MATCH_CSV_SCHEMA, STANDINGS_COLUMNS
+from matchday.schema import LOAD_SCHEMA, MATCH_CSV_SCHEMA, STANDINGS_COLUMNS
 from matchday.sources import parquet_store
 from matchday.sources.tables import read_aliases, read_divisions, read_feed, table_path
 from matchday.storage import new_work_path
@@ -165,18 +165,18 @@ def standings_run_with_restart(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def store_loads(rows: DataFrame, path: str, load: F.Column, spread: str | None = "keys") -> None:
-    """Store feed rows with one partition for each load; rows of a single load can stay with
+    """Store what the curated matches need of feed rows, one partition for each load; rows of a single load can stay with
     the tasks that read them (``spread`` None). A load that is stored again replaces
     itself, so applying it twice, or after a stop half-way, changes nothing."""
-    loads = rows.select(*FEED_COLUMNS, load.alias("load"))
+    loads = rows.select(*LOAD_SCHEMA.names, load.alias("load"))
     parquet_store.write_partitioned(loads, path, ("load",), replace="partitions", spread=spread)
 
 
 def curated_from_loads(spark: SparkSession, path: str, divisions: DataFrame, aliases: DataFrame) -> DataFrame:
     """The curated matches of all stored loads: the newest delivery of each match counts,
     whatever the order in which loads were stored."""
-    schema = T.StructType([*FEED_SCHEMA.fields, T.StructField("load", T.StringType())])
-    return cleaning.curate(spark.read.schema(schema).parquet(path).select(*FEED_COLUMNS), divisions, aliases)
+    schema = T.StructType([*LOAD_SCHEMA.fields, T.StructField("load", T.StringType())])
+    return cleaning.curate(spark.read.schema(schema).parquet(path).select(*LOAD_SCHEMA.names), divisions, aliases)
 
 
 def last_day_applied(spark: SparkSession, root: str) -> dt.date | None:

@@ -62,3 +62,8 @@ def test_a_huge_rate_is_played_match_by_match():
     first = title_odds.leaders(np.random.default_rng(1), 10, *np.zeros((3, 2)), np.array([0]), np.array([1]), np.array([20]),
                                np.array([4e7]), np.array([1.0]))
     assert first.tolist() == [10, 0]
+
+
+def test_a_stored_load_has_only_what_matches_are_made_of(spark, feed, scratch):
+    store_loads(feed, f"{scratch}/loads", F.lit("one"))
+    assert not {"source_file", "HTHG", "HTAG", "HTR"} & set(spark.read.parquet(f"{scratch}/loads").columns)
