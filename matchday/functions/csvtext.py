@@ -39,8 +39,9 @@ def unquote(field: Column) -> Column:
 
 
 def fields(line: Column) -> Column:
-    """Array of unquoted field values of a cleaned line (an empty line gives one empty field)."""
-    return F.transform(split_fields(line), unquote)
+    """Array of unquoted field values of a cleaned line (an empty line gives one empty field).
+    A line without quotes, as nearly all are, is cut at its commas."""
+    return F.when(line.contains('"'), F.transform(split_fields(line), unquote)).otherwise(F.split(line, ","))
 
 
 def is_plain_int(text: Column) -> Column:

@@ -15,6 +15,8 @@ from matchday.operators.cleaning import OUTER_BLANKS, curated_form, valid_record
 from matchday.operators.teams import mapping_from_occurrences, name_occurrences
 
 FIXTURE = ["Div", "Season", "match_date", "HomeTeam", "AwayTeam"]
+#: The same, so that rows grouped by it are also in order of Season, by which they are stored.
+BY_SEASON = ["Season", "Div", "match_date", "HomeTeam", "AwayTeam"]
 
 
 def archive_team_names(archive: DataFrame, feed_names: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -37,12 +39,13 @@ def merged_history(feed: DataFrame, archive: DataFrame) -> DataFrame:
     the match of each source that counts, and whether their scores differ.
 
     Where a source repeats a fixture, its latest delivery counts, then the largest Match_ID.
-    Both sources go through one aggregation, which combines repeated fixtures before the shuffle.
+    Both sources are dealt by fixture and then sorted once. Few fixtures repeat, so combining
+    them before the shuffle would sort nearly every row once more.
     """
     newest = F.struct("loaded_at", "Match_ID", "FTHG", "FTAG", "FTR")
     rows = feed.select(*FIXTURE, newest.alias("feed"), F.lit(None).cast(feed.select(newest).schema[0].dataType).alias("archive"))
     rows = rows.unionByName(archive.select(*FIXTURE, F.lit(None).cast(rows.schema["feed"].dataType).alias("feed"), newest.alias("archive")))
-    both = rows.groupBy(*FIXTURE).agg(F.max("feed").alias("feed"), F.max("archive").alias("archive"))
+    both = rows.repartition(*BY_SEASON).groupBy(*BY_SEASON).agg(F.max("feed").alias("feed"), F.max("archive").alias("archive"))
     in_feed, in_archive = F.col("feed").isNotNull(), F.col("archive").isNotNull()
     differ = (F.col("feed.FTHG") != F.col("archive.FTHG")) | (F.col("feed.FTAG") != F.col("archive.FTAG"))
     return both.select(

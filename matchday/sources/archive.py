@@ -92,7 +92,8 @@ def _by_header(name: str) -> Column:
 
 def bind_by_header(lines: DataFrame) -> DataFrame:
     """Data lines with each of the nine match columns taken from the field its own file's
-    header names, plus the checks of the ingest rules and the first broken rule."""
+    header names, checked by the ingest rules. ``reason`` is the first rule that a line breaks;
+    only such a line keeps its text."""
     rows = data_lines(lines)
     raw = {c: _by_header(c) for c in RAW_MATCH_COLUMNS}
     bound = rows.select(
@@ -128,7 +129,10 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
     for rule in reversed(INGEST_RULES):
         cond = F.coalesce(failures[rule], F.lit(True))
         reason = F.when(cond, F.lit(rule)) if reason is None else F.when(cond, F.lit(rule)).otherwise(reason)
-    return checked.withColumn("reason", reason)
+    return checked.withColumn("reason", reason).select(
+        "file_name", "line_no", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason",
+        "Match_ID", "_Div", "Season", "Date", "_HomeTeam", "_AwayTeam", "FTHG", "FTAG", "_FTR",
+    )
 
 
 def missing_header_columns(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchday.operators import cleaning, title_odds
+from matchday.operators.history import merged_history
 from matchday.plans.incremental import store_loads
 from matchday.schema import FEED_SCHEMA
+from matchday.sources.archive import bind_by_header
 
 
 @pytest.fixture()
@@ -67,3 +69,18 @@ def test_a_huge_rate_is_played_match_by_match():
 def test_a_stored_load_has_only_what_matches_are_made_of(spark, feed, scratch):
     store_loads(feed, f"{scratch}/loads", F.lit("one"))
     assert not {"source_file", "HTHG", "HTAG", "HTR"} & set(spark.read.parquet(f"{scratch}/loads").columns)
+
+
+def test_fixtures_are_not_sorted_before_the_shuffle(feed):
+    matches = feed.withColumn("match_date", F.to_date("Date"))
+    plan = merged_history(matches, matches)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(Season") == 1
+    assert not any(step in plan[plan.index("Exchange hashpartitioning(Season"):] for step in ("Sort ", "Aggregate"))
+
+
+def test_only_rejected_archive_lines_keep_their_text(spark):
+    # Made-up lines; the second one has no score.
+    lines = ["Match_ID,Div,Season,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR", "1,D1,2005,2005-09-01,Alpha,Beta,1,0,H", "2,D1,2005,2005-09-01,Alpha,Beta,,,H"]
+    rows = spark.createDataFrame([("a.csv", i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no int, line string")
+    found = {r.line_no: (r.line, r.reason) for r in bind_by_header(rows).collect()}
+    assert found == {2: (None, None), 3: (lines[2], "goals")}
