@@ -143,6 +143,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"])):
                     packer.add(doc_id, np.concatenate([ids, end]))
                 yield from packed()
+            # Arrow would keep the room of this batch for itself.
+            pa.default_memory_pool().release_unused()
         packer.finish()
         yield from packed()
 

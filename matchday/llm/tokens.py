@@ -19,11 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matchday.llm.memory import kept
-from matchday.llm.words import LOWER, SEPARATOR, hash_stretches, text_bytes
+from matchday.llm.words import LOWER, SEPARATOR, hash_stretches, slices, text_bytes
 
 #: A piece and its ids take about 40 bytes.
 REMEMBERED = 500_000
 LINES = 2000
+#: Texts encoded at a time; each byte of them needs about thirty bytes of memory.
+ENCODED_BYTES = 250_000
 WHOLE = r"<\||[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 _LETTER = np.zeros(256, bool)
@@ -49,6 +51,10 @@ class PieceTokenizer:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        parts = slices(pa.record_batch([texts], ["text"]), "text", ENCODED_BYTES)
+        return [ids for part in parts for ids in self.encode_part(part["text"])]
+
+    def encode_part(self, texts: pa.Array) -> list[np.ndarray]:
         texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
         whole = pc.match_substring_regex(texts, WHOLE)
         data, at = text_bytes(pc.if_else(whole, "", texts))

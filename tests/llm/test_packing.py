@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -32,6 +33,17 @@ def test_ids_equal_those_of_the_whole_text(name, keeps_space, remembered, monkey
             assert list(ids) == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_many_texts_need_little_more_memory_than_few():
+    own = PieceTokenizer(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), True)
+    texts = pa.array(["one two three four " * 100] * 2000)
+    own.encode(texts[:1])
+    tracemalloc.start()
+    own.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+
+
 def test_closest_fill_equals_search_of_all_counts():
     pick = random.Random(3)
     for _ in range(200):
