@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.league_tables import team_matches
+from matchday.storage import stored
 
 SEASON = ["Div", "Season"]
 
@@ -44,17 +45,19 @@ def fixture_gaps(curated: DataFrame, divisions: DataFrame) -> DataFrame:
     status missing or repeated, the number of matches, and their first and last dates.
 
     A season's teams are as many as its division has, those with the most matches; others are
-    misspelt or belong to another season.
+    misspelt or belong to another season. Matches are summed up by fixture once, and the fixtures
+    stored, for the teams' numbers of matches and for what is returned.
     """
-    played = team_matches(curated).groupBy(*SEASON, "Team").agg(F.count("*").alias("n"))
+    fixture = [*SEASON, "HomeTeam", "AwayTeam"]
+    met = stored(curated.groupBy(*fixture).agg(
+        F.count("*").alias("matches"), F.min("match_date").alias("first_date"), F.max("match_date").alias("last_date")), "fixtures")
+    sides = met.select(*SEASON, F.explode(F.array("HomeTeam", "AwayTeam")).alias("Team"), "matches")
+    played = sides.groupBy(*SEASON, "Team").agg(F.sum("matches").alias("n"))
     rank = F.row_number().over(Window.partitionBy(*SEASON).orderBy(F.col("n").desc(), "Team"))
     teams = played.withColumn("rank", rank).join(divisions.select("Div", "teams_per_season"), "Div")
     teams = teams.where("rank <= teams_per_season").groupBy(*SEASON).agg(F.collect_list("Team").alias("teams"))
     pairs = teams.select(*SEASON, "teams", F.explode("teams").alias("HomeTeam")).select(
         *SEASON, "HomeTeam", F.explode("teams").alias("AwayTeam")).where("HomeTeam != AwayTeam")
-    fixture = [*SEASON, "HomeTeam", "AwayTeam"]
-    met = curated.groupBy(*fixture).agg(
-        F.count("*").alias("matches"), F.min("match_date").alias("first_date"), F.max("match_date").alias("last_date"))
     found = pairs.join(met, fixture, "left").withColumn("matches", F.coalesce("matches", F.lit(0).cast("long"))).where("matches != 1")
     status = F.when(F.col("matches") == 0, "missing").otherwise("repeated")
     return found.select(*fixture, status.alias("status"), "matches", "first_date", "last_date")

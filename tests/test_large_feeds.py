@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchday.operators import cleaning, title_odds
+from matchday.operators import cleaning, race, title_odds
 from matchday.operators.history import merged_history
 from matchday.plans.incremental import store_loads
 from matchday.schema import FEED_SCHEMA
@@ -37,6 +37,29 @@ def test_rows_are_neither_sorted_nor_held_before_the_shuffle(feed, operator, row
     assert found.count() == rows
 
 
+@pytest.mark.parametrize("operator, found", [
+    (race.fixture_gaps, [("D1", 2018, "Alpha", "Beta", "repeated", 2), ("D1", 2018, "Beta", "Alpha", "missing", 0), ("D1", 2021, "Beta", "Alpha", "missing", 0)]),
+])
+def test_matches_are_read_once(spark, operator, found):
+    # Made-up matches of three seasons; 2019 has none.
+    day = dt.date(2020, 9, 1)
+    rows = [(2018, "Alpha", "Beta", 1, 1), (2018, "Alpha", "Beta", 2, 0), (2020, "Alpha", "Beta", 3, 0), (2020, "Beta", "Alpha", 2, 3), (2021, "Alpha", "Beta", 1, 0)]
+    matches = spark.createDataFrame(
+        [(i, "D1", season, day, *teams, h, a, "H") for i, (season, *teams, h, a) in enumerate(rows)],
+        "Match_ID long, Div string, Season int, match_date date, HomeTeam string, AwayTeam string, FTHG int, FTAG int, FTR string")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    divisions = spark.createDataFrame([("D1", 2)], "Div string, teams_per_season int")
+    result = operator(matches.mapInArrow(counted, matches.schema), divisions).collect()
+    assert sorted(tuple(r)[: len(found[0])] for r in result) == found
+    assert seen.value == len(rows)
+
+
 def test_one_load_is_written_by_all_tasks_that_read_it(feed, scratch):
     store_loads(feed, f"{scratch}/loads", F.lit("one"), spread=None)
     assert sum(f.endswith(".parquet") for f in os.listdir(f"{scratch}/loads/load=one")) > 1
