@@ -65,19 +65,17 @@ def scoreline_frequency(curated: DataFrame) -> DataFrame:
 
 def goals_trend(curated: DataFrame) -> DataFrame:
     """Per (Div, Season): matches, mean goals per match and the change from Season - 1
-    of the same division (null when that season has no matches)."""
+    of the same division (null when that season has no matches). The seasons of a division
+    are compared within one window, so the matches are read once."""
     per = curated.groupBy("Div", "Season").agg(
         F.count(F.lit(1)).alias("matches"),
         F.avg(F.col("FTHG") + F.col("FTAG")).alias("goals_per_match"),
     )
-    prev = per.select(
-        F.col("Div").alias("_div"), (F.col("Season") + 1).alias("_season"),
-        F.col("goals_per_match").alias("_prev"),
-    )
-    joined = per.join(prev, (per["Div"] == prev["_div"]) & (per["Season"] == prev["_season"]), "left")
-    return joined.select(
+    before = Window.partitionBy("Div").orderBy("Season")
+    follows = F.lag("Season").over(before) == F.col("Season") - 1
+    return per.select(
         "Div", "Season", "matches", "goals_per_match",
-        (F.col("goals_per_match") - F.col("_prev")).alias("change"),
+        F.when(follows, F.col("goals_per_match") - F.lag("goals_per_match").over(before)).alias("change"),
     )
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchday.operators import cleaning, race, title_odds
+from matchday.operators import cleaning, match_stats, race, title_odds
 from matchday.operators.history import merged_history
 from matchday.plans.incremental import store_loads
 from matchday.schema import FEED_SCHEMA
@@ -38,6 +38,7 @@ def test_rows_are_neither_sorted_nor_held_before_the_shuffle(feed, operator, row
 
 
 @pytest.mark.parametrize("operator, found", [
+    (lambda matches, _: match_stats.goals_trend(matches), [("D1", 2018, 2, 2.0, None), ("D1", 2020, 2, 4.0, None), ("D1", 2021, 1, 1.0, -3.0)]),
     (race.fixture_gaps, [("D1", 2018, "Alpha", "Beta", "repeated", 2), ("D1", 2018, "Beta", "Alpha", "missing", 0), ("D1", 2021, "Beta", "Alpha", "missing", 0)]),
 ])
 def test_matches_are_read_once(spark, operator, found):
