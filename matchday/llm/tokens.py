@@ -12,7 +12,6 @@ to the tokenizer as a whole.
 from __future__ import annotations
 
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,8 @@ from matchday.llm.words import LOWER, SEPARATOR, hash_stretches, slices, text_by
 
 #: A piece and its ids take about 40 bytes.
 REMEMBERED = 500_000
-LINES = 2000
+#: New pieces encoded as one text; more of them take longer each.
+MARKED = 200
 #: Texts encoded at a time; each byte of them needs about thirty bytes of memory.
 ENCODED_BYTES = 250_000
 WHOLE = r"<\||[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -91,7 +91,8 @@ class PieceTokenizer:
         folded = data if self.keeps_space else LOWER[data]
         counted = None if self.keeps_space else ~SEPARATOR[data]
         hashes, place, piece = np.unique(hash_stretches(folded, starts, ends, counted), return_index=True, return_inverse=True)
-        self.learn(hashes, [folded[starts[i] : ends[i]].tobytes().decode() for i in place[self.unknown(hashes)].tolist()])
+        new = self.unknown(hashes)
+        self.learn(hashes[new], folded, starts[place[new]], ends[place[new]])
         known = np.searchsorted(self.hashes, hashes)[piece]
         count = self.count[known]
         ends = np.cumsum(count)
@@ -105,43 +106,61 @@ class PieceTokenizer:
             return np.ones(len(hashes), bool)
         return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes
 
-    def learn(self, hashes: np.ndarray, new: list[str]) -> None:
-        """Add the ids of new pieces; ``hashes`` are those of known and new ones."""
-        if not new:
+    def learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Add the ids of new pieces of the bytes, whose hashes are in ascending order."""
+        if not len(hashes):
             return
-        ids, at, count = self.look_up(new)
-        hashes = np.concatenate([self.hashes, hashes[self.unknown(hashes)]])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.at = np.concatenate([self.at, len(self.ids) + at])[order]
-        self.count = np.concatenate([self.count, count])[order]
+        ids, at, count = self.look_up(data, starts, ends)
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.at = np.insert(self.at, place, len(self.ids) + at)
+        self.count = np.insert(self.count, place, count)
         self.ids = np.concatenate([self.ids, ids])
 
-    def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids of new pieces, and where those of each begin and how many they are. Where a
-        line break is a token of its own, many words are encoded as lines of one text, which is
-        faster than one by one."""
-        lines = [i for i, x in enumerate(pieces) if self.keeps_space and not x.isspace()]
-        others = [i for i, x in enumerate(pieces) if not self.keeps_space or x.isspace()]
+    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of new pieces, and where those of each begin and how many they are. Many
+        pieces are encoded as one text with a mark after each, which is faster than one by one.
+        The mark is a token of its own: a line break or, where white space has no tokens, a
+        control character between blanks."""
+        mark = b"\n" if self.keeps_space else b" \x01 "
+        (mark_id,) = self.encoded(mark.strip(b" "))
+
+        def holds(wanted: np.ndarray) -> np.ndarray:
+            so_far = np.append(0, np.cumsum(wanted))
+            return so_far[ends] > so_far[starts]
+
+        alone = holds(data == mark.strip(b" ")[0]) | ~holds(~SEPARATOR[data])
+        marked, others = np.flatnonzero(~alone), np.flatnonzero(alone)
         ids, counts = [], []
-        if lines:
-            (line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        for low in range(0, len(lines), LINES):
-            text = "\n".join([*(pieces[i] for i in lines[low : low + LINES]), ""])
-            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(found == line_break)
-            ids.append(np.delete(found, ends))
-            counts.append(np.diff(ends, prepend=-1) - 1)
-        encoded = self.tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
-        own = [x.ids for x in encoded]
-        ids.append(np.fromiter(chain.from_iterable(own), np.uint32))
-        counts.append(np.array([len(x) for x in own], np.int64))
-        count, at = np.zeros((2, len(pieces)), np.int64)
-        order = np.array(lines + others)
+        for low in range(0, len(marked), MARKED):
+            lot = marked[low : low + MARKED]
+            found = self.encoded(joined(data, starts[lot], ends[lot], mark))
+            ids.append(found[found != mark_id])
+            counts.append(np.diff(np.flatnonzero(found == mark_id), prepend=-1) - 1)
+        for i in others.tolist():
+            ids.append(self.encoded(data[starts[i] : ends[i]].tobytes()))
+            counts.append([len(ids[-1])])
+        count, at = np.zeros((2, len(starts)), np.int64)
+        order = np.concatenate([marked, others])
         count[order] = np.concatenate(counts)
         at[order] = np.cumsum(count[order]) - count[order]
         return np.concatenate(ids), at, count
 
+    def encoded(self, text: bytes) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, np.uint32)
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, mark: bytes) -> bytes:
+    """The stretches of bytes one after another, with ``mark`` after each."""
+    sizes = ends - starts + len(mark)
+    stops = np.cumsum(sizes)
+    source = np.arange(stops[-1]) + np.repeat(starts - stops + sizes, sizes)
+    text = data[np.minimum(source, len(data) - 1)]
+    for i, byte in enumerate(mark):
+        text[stops - len(mark) + i] = byte
+    return text.tobytes()
+
 
 def piece_tokenizer(path: str, keeps_space: bool) -> PieceTokenizer:
     """The worker process's tokenizer, which keeps its memory from task to task."""

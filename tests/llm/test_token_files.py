@@ -48,3 +48,21 @@ def test_files_return_every_document_in_order(spark, scratch, monkeypatch):
 def test_empty_table(spark, scratch):
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), PATH, f"{scratch}/none")
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_new_words_are_encoded_together():
+    own = PieceTokenizer(PATH, False)
+    plain, texts = own.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, batch, **options):
+            texts.extend(batch)
+            return plain.encode_batch_fast(batch, **options)
+
+    own.tokenizer = Counted()
+    # Made-up words, some with control characters, combining marks and endings of their own.
+    words = [f"W{chr(97 + i % 26)}{i}" for i in range(2000)] + ["\x01", "a\x01b", "\x1c", "́e", "It's", "'S", "ΟΔΟΣ", "$$$", "x.y,z."]
+    text = "  " + " ".join(words) + "\n \x01"
+    (found,) = own.encode(pa.array([text]))
+    assert found.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(texts) < 50
